@@ -198,16 +198,16 @@ WITH recs AS (
 ), parsed AS (
   SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM recs WHERE value IS NOT NULL
 ), fields AS (
-  SELECT *, json_type(j) AS jt, j->'amount' AS a, json_type(j->'amount') AS at,
+  SELECT *, json_type(j) AS jt, j->'amount' AS a, json_type(j->'amount') AS a_type,
          j->>'time' AS t, json_type(j->'time') AS tt
   FROM parsed
 ), coerced AS (
   SELECT *,
     CASE
-      WHEN at = 'BOOLEAN' THEN CASE WHEN a::VARCHAR = 'true' THEN 1 ELSE 0 END
-      WHEN at IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(a::VARCHAR AS HUGEINT)
-      WHEN at = 'DOUBLE' THEN TRY_CAST(trunc(a::DOUBLE) AS HUGEINT)
-      WHEN at = 'VARCHAR' THEN COALESCE(
+      WHEN a_type = 'BOOLEAN' THEN CASE WHEN a::VARCHAR = 'true' THEN 1 ELSE 0 END
+      WHEN a_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(a::VARCHAR AS HUGEINT)
+      WHEN a_type = 'DOUBLE' THEN TRY_CAST(trunc(a::DOUBLE) AS HUGEINT)
+      WHEN a_type = 'VARCHAR' THEN COALESCE(
           CASE WHEN regexp_matches(trim(a->>'$'), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(a->>'$') AS HUGEINT) END,
           TRY_CAST(trunc(TRY_CAST(trim(a->>'$') AS DOUBLE)) AS HUGEINT),
           CASE WHEN TRY_CAST(trim(a->>'$') AS DOUBLE) IS NULL THEN 0 END)
@@ -221,7 +221,7 @@ WITH recs AS (
 SELECT key, "partition", "offset", amount_exact, ts FROM coerced
 WHERE jt = 'OBJECT' AND a IS NOT NULL AND t IS NOT NULL AND ts IS NOT NULL
   AND amount_exact BETWEEN -2147483648 AND 2147483647
-  AND j IS NOT NULL
+  AND j IS NOT NULL AND len(json_keys(j)) = len(list_distinct(json_keys(j)))
 """
 
 BANK_BALANCE_SQL = r"""
