@@ -20,11 +20,30 @@ TWO_32 = 4294967296
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def first_fault(checks: list[tuple[Column, str]]) -> Column:
+    """The text of the first check that holds, or null.
+
+    Written as one array of conditions and ``array_position`` rather than a CASE chain:
+    every condition is then always evaluated, so Spark's common-subexpression
+    elimination parses a payload once per row instead of once per branch.
+    """
+    flags = F.array(*[F.coalesce(cond, F.lit(False)) for cond, _ in checks])
+    texts = F.array(*[F.lit(text) for _, text in checks])
+    idx = F.array_position(flags, True)
+    return F.when(idx > 0, F.element_at(texts, idx.cast("int")))
+
+
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_object(v: Column) -> Column:
+def _is_object(text: Column) -> Column:
+    """Whether a JSON text that parses is an object: its first non-blank character is
+    ``{``. Cheaper than the schema of the whole parsed value."""
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
+def _is_object_variant(v: Column) -> Column:
     return _vtype(v).startswith("OBJECT")
 
 
@@ -88,19 +107,19 @@ def transaction_columns(value: Column, wrap_amounts: bool = False) -> dict[str,
     exact = exact_amount(a)
     time = parse_instant_z(F.try_variant_get(t, "$", "string"))
     in_range = exact.between(INT_MIN, INT_MAX)
-    reason = (F.when(value.isNull(), F.lit("null value"))
-              .when(v.isNull(), F.lit("invalid JSON"))
-              .when(~_is_object(v), F.lit("not a JSON object"))
-              .when(a.isNull(), F.lit("missing amount"))
-              .when(t.isNull(), F.lit("missing time"))
-              .when(time.isNull(), F.lit("time is not an ISO-8601 instant ending in Z")))
+    checks = [(value.isNull(), "null value"),
+              (v.isNull(), "invalid JSON"),
+              (~_is_object(value), "not a JSON object"),
+              (a.isNull(), "missing amount"),
+              (t.isNull(), "missing time"),
+              (time.isNull(), "time is not an ISO-8601 instant ending in Z")]
     if wrap_amounts:
-        reason = reason.when(exact.isNull(), F.lit("amount is not representable"))
+        checks.append((exact.isNull(), "amount is not representable"))
         amount = low_32_bits(exact)
     else:
-        reason = reason.when(exact.isNull() | ~in_range, F.lit("amount beyond the 32-bit range"))
+        checks.append((exact.isNull() | ~in_range, "amount beyond the 32-bit range"))
         amount = F.when(in_range, exact.cast("int"))
-    return {"amount": amount, "time": time, "reason": reason}
+    return {"amount": amount, "time": time, "reason": first_fault(checks)}
 
 
 def change_event_id_columns(value: Column) -> dict[str, Column]:
@@ -115,23 +134,25 @@ def change_event_id_columns(value: Column) -> dict[str, Column]:
     meta = _field(v, "$.meta")
     idv = _field(v, "$.meta.id")
     it = _vtype(idv)
-    reason = (F.when(value.isNull() | (value == ""), F.lit("null or empty value"))
-              .when(v.isNull(), F.lit("invalid JSON"))
-              .when(~_is_object(v), F.lit("not a JSON object"))
-              .when(meta.isNull() | ~_is_object(meta), F.lit("meta is not an object"))
-              .when(idv.isNull(), F.lit("missing meta.id"))
-              .when(it == "VOID", F.lit("null meta.id"))
-              .when(it.startswith("OBJECT"), F.lit("meta.id is an object"))
-              .when(it.startswith("ARRAY"), F.lit("meta.id is an array")))
+    reason = first_fault([
+        (value.isNull() | (value == ""), "null or empty value"),
+        (v.isNull(), "invalid JSON"),
+        (~_is_object(value), "not a JSON object"),
+        (meta.isNull() | ~_is_object_variant(meta), "meta is not an object"),
+        (idv.isNull(), "missing meta.id"),
+        (it == "VOID", "null meta.id"),
+        (it.startswith("OBJECT"), "meta.id is an object"),
+        (it.startswith("ARRAY"), "meta.id is an array"),
+    ])
     return {"id": F.try_variant_get(idv, "$", "string"), "reason": reason}
 
 
 def json_object_reason(value: Column) -> Column:
     """Null when ``value`` is a JSON object without repeated fields, else the fault."""
     v = F.try_parse_json(value)
-    return (F.when(value.isNull(), F.lit("null value"))
-            .when(v.isNull(), F.lit("invalid JSON"))
-            .when(~_is_object(v), F.lit("not a JSON object")))
+    return first_fault([(value.isNull(), "null value"),
+                        (v.isNull(), "invalid JSON"),
+                        (~_is_object(value), "not a JSON object")])
 
 
 # A vote line is well formed when it holds a user field, one or more commas and a
@@ -144,8 +165,8 @@ def vote_columns(value: Column) -> dict[str, Column]:
     later fields ignored, no trimming or case folding. Returns ``user``, ``color`` and
     ``reason``."""
     fields = F.split(value, ",", -1)
-    reason = (F.when(value.isNull(), F.lit("null value"))
-              .when(value == "", F.lit("empty value"))
-              .when(~value.contains(","), F.lit("no comma"))
-              .when(~value.rlike(VOTE_LINE), F.lit("nothing after the commas")))
+    reason = first_fault([(value.isNull(), "null value"),
+                          (value == "", "empty value"),
+                          (~value.contains(","), "no comma"),
+                          (~value.rlike(VOTE_LINE), "nothing after the commas")])
     return {"user": F.get(fields, 0), "color": F.get(fields, 1), "reason": reason}

@@ -7,10 +7,12 @@ other present value is 0. Bad records (null value, not a JSON object, a missing
 or time, a time that is not an ISO-8601 instant ending in Z, an amount beyond 32 bits)
 fail the job or are quarantined. Balances accumulate in BIGINT.
 
-Plans: copies of a record are collapsed on (topic, partition, offset), which spreads
-evenly whatever the key skew; the per-account aggregate then runs with map-side
-partial aggregation, so the busiest account (a tenth of the log) is combined in every
-map task before the shuffle.
+Plans: values are decoded in the scan stage, and copies of a record are then collapsed
+on (topic, partition, offset, key) over the narrow decoded rows (fixed-width amount and
+time), so the de-duplication shuffle carries a few bytes per record instead of the JSON
+text, and it spreads evenly whatever the key skew. The per-account aggregate runs with
+map-side partial aggregation, so the busiest account (a tenth of the log) is combined
+in every map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate, quantile_estimates
 from tidelog.operators.running import offset_bucket, running_totals
 from tidelog.plans import table_path
-from tidelog.sources.records import LOG_ORDER, distinct_records, read_records
+from tidelog.sources.records import COORDINATES, LOG_ORDER, read_records, spread_for_parsing
 
 TRANSACTION_LOG = "bank_transactions"
 
@@ -39,15 +41,18 @@ def checked_transactions(records: DataFrame, wrap_amounts: bool = False) -> Data
 
 def decode_transactions(records: DataFrame, on_error: str = "fail",
                         wrap_amounts: bool = False) -> DataFrame:
-    """Typed transactions ``(key, partition, offset, amount, time)`` of the good records."""
+    """Typed transactions ``(key, partition, offset, amount, time)`` of the good records,
+    one row per record (copies collapsed after decoding)."""
     good = good_records(checked_transactions(records, wrap_amounts), on_error)
-    return good.select("key", "partition", "offset", "amount", "time")
+    narrow = good.select("key", "topic", "partition", "offset", "amount", "time")
+    return narrow.dropDuplicates([*COORDINATES, "key"]).select(
+        "key", "partition", "offset", "amount", "time")
 
 
 def transaction_quarantine(records: DataFrame) -> DataFrame:
-    """Bad transaction records as received, with a reason."""
-    return bad_records(checked_transactions(records)).select(
-        "partition", "offset", "key", "value", "reason")
+    """Bad transaction records as received, with a reason, one row per record."""
+    bad = bad_records(checked_transactions(records))
+    return bad.dropDuplicates(COORDINATES).select("partition", "offset", "key", "value", "reason")
 
 
 def bank_balance(records: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -86,9 +91,11 @@ def balance_fold_int32(records: DataFrame, on_error: str = "fail") -> DataFrame:
 
 
 def records_per_key(records: DataFrame) -> DataFrame:
-    """Records per account without decoding: null keys and null values are skipped."""
-    return (records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-            .groupBy("key").agg(F.count("*").alias("count")))
+    """Records per account without decoding: null keys and null values are skipped.
+    Copies are collapsed on the coordinates and key alone; the values never travel."""
+    present = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    distinct = present.select("key", *COORDINATES).distinct()
+    return distinct.groupBy("key").agg(F.count("*").alias("count"))
 
 
 def top_accounts(balances: DataFrame, k: int = 20) -> DataFrame:
@@ -112,7 +119,8 @@ def distinct_accounts(tx: DataFrame) -> DataFrame:
 # ---- jobs over a data folder -------------------------------------------------------
 
 def transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_records(read_records(spark, table_path(data_dir, TRANSACTION_LOG)))
+    """The raw transaction log; the decoders collapse copies after decoding."""
+    return spread_for_parsing(read_records(spark, table_path(data_dir, TRANSACTION_LOG)))
 
 
 def bank_balance_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
