@@ -164,3 +164,61 @@ DELETE_DOCUMENTS_SQL = r"""
 SELECT id, doc FROM doc_index
 WHERE id NOT IN (SELECT id FROM doc_requests WHERE method = 'DELETE' AND id IS NOT NULL)
 """
+
+# Good change records with their id: the value is a JSON object without repeated fields
+# (checked at the top level and in ``meta``), ``meta`` is an object, and ``meta.id`` is a
+# string, number or boolean.
+_CHANGE_IDS_SQL = r"""
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records),
+parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM recs),
+fields AS (
+  SELECT *, json_type(j) AS jt, json_type(j->'meta') AS mt, json_type(j->'meta'->'id') AS it,
+         j->'meta'->>'id' AS id
+  FROM parsed
+)
+SELECT topic, "partition", "offset", "timestamp", value, id FROM fields
+WHERE value IS NOT NULL AND value <> '' AND j IS NOT NULL AND jt = 'OBJECT'
+  AND len(json_keys(j)) = len(list_distinct(json_keys(j)))
+  AND mt = 'OBJECT' AND len(json_keys(j->'meta')) = len(list_distinct(json_keys(j->'meta')))
+  AND it IS NOT NULL AND it NOT IN ('NULL', 'OBJECT', 'ARRAY')
+"""
+
+CHANGE_RECORD_IDS_SQL = r"""
+WITH good AS (""" + _CHANGE_IDS_SQL + r""")
+SELECT "partition", "offset", "timestamp", id FROM good
+"""
+
+_LATEST_EVENT_DOCS_SQL = r"""
+SELECT id, arg_max(value, ("timestamp", "partition", "offset")) AS doc
+FROM (""" + _CHANGE_IDS_SQL + r""") GROUP BY id
+"""
+
+INDEX_CHANGE_RECORDS_SQL = r"""
+WITH latest AS (""" + _LATEST_EVENT_DOCS_SQL + r""")
+SELECT id, doc FROM latest
+UNION ALL
+SELECT id, doc FROM doc_index WHERE id NOT IN (SELECT id FROM latest)
+"""
+
+BULK_INDEX_REQUESTS_SQL = r"""
+WITH latest AS (""" + _LATEST_EVENT_DOCS_SQL + r""")
+SELECT id, '{"index":{"_index":"wikimedia","_id":' || to_json(id)::VARCHAR || '}}' AS action,
+       doc AS source
+FROM latest
+"""
+
+INDEX_RUN_TOTALS_SQL = r"""
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records),
+good AS (""" + _CHANGE_IDS_SQL + r""")
+SELECT (SELECT count(*) FROM recs)::BIGINT AS received,
+       ((SELECT count(*) FROM recs) - (SELECT count(*) FROM good))::BIGINT AS bad,
+       (SELECT count(*) FROM good)::BIGINT AS written,
+       (SELECT count(DISTINCT id) FROM good)::BIGINT AS documents
+"""
+
+INDEX_BY_COORDINATES_SQL = r"""
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records),
+parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM recs)
+SELECT topic || '_' || "partition" || '_' || "offset" AS id, value AS doc FROM parsed
+WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND len(json_keys(j)) = len(list_distinct(json_keys(j)))
+"""

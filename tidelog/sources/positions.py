@@ -23,30 +23,35 @@ def partition_end_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def _from_offsets(starts: dict[int, int], strict: bool) -> F.Column:
+    """Per listed partition, offsets at (or after, when ``strict``) its start; unlisted
+    partitions in full. Plain AND/OR comparisons, so Parquet can skip row groups."""
+    listed = [int(p) for p in starts]
+    cond = ~F.col("partition").isin(listed)
+    for part, first in starts.items():
+        bound = F.col("offset") > int(first) if strict else F.col("offset") >= int(first)
+        cond = cond | ((F.col("partition") == int(part)) & bound)
+    return cond
+
+
 def read_from_positions(records: DataFrame, start: str | dict[int, int] = "earliest",
                         end_offsets: dict[int, int] | None = None) -> DataFrame:
-    """Records at or after a start position.
+    """Records at or after a start position, one row per record.
 
     ``start`` is ``"earliest"`` (everything), ``"latest"`` (nothing that is already in
     the log; only records appended after ``end_offsets``, the last offsets seen when
     reading started) or ``{partition: first_offset}``, where partitions that are not
-    listed are read from their beginning.
+    listed are read from their beginning. The position filter is applied before copies
+    are collapsed, so it reaches the scan.
     """
-    deduped = distinct_records(records)
     if start == "earliest":
-        return deduped
+        return distinct_records(records)
     if start == "latest":
         if not end_offsets:
-            return deduped.where(F.lit(False))
-        cond = F.lit(True)
-        for part, last in end_offsets.items():
-            cond = F.when(F.col("partition") == int(part), F.col("offset") > int(last)).otherwise(cond)
-        return deduped.where(cond)
+            return distinct_records(records.where(F.lit(False)))
+        return distinct_records(records.where(_from_offsets(end_offsets, strict=True)))
     if isinstance(start, dict):
-        cond = F.lit(True)
-        for part, first in start.items():
-            cond = F.when(F.col("partition") == int(part), F.col("offset") >= int(first)).otherwise(cond)
-        return deduped.where(cond)
+        return distinct_records(records.where(_from_offsets(start, strict=False)))
     raise ValueError(f"unknown start position {start!r}")
 
 
