@@ -40,13 +40,15 @@ def checked_transactions(records: DataFrame, wrap_amounts: bool = False) -> Data
 
 
 def decode_transactions(records: DataFrame, on_error: str = "fail",
-                        wrap_amounts: bool = False) -> DataFrame:
+                        wrap_amounts: bool = False, collapse_copies: bool = True) -> DataFrame:
     """Typed transactions ``(key, partition, offset, amount, time)`` of the good records,
-    one row per record (copies collapsed after decoding)."""
+    one row per record (copies collapsed after decoding). With ``collapse_copies=False``
+    every input row counts, for record frames derived from tables rather than logs."""
     good = good_records(checked_transactions(records, wrap_amounts), on_error)
     narrow = good.select("key", "topic", "partition", "offset", "amount", "time")
-    return narrow.dropDuplicates([*COORDINATES, "key"]).select(
-        "key", "partition", "offset", "amount", "time")
+    if collapse_copies:
+        narrow = narrow.dropDuplicates([*COORDINATES, "key"])
+    return narrow.select("key", "partition", "offset", "amount", "time")
 
 
 def transaction_quarantine(records: DataFrame) -> DataFrame:
@@ -55,10 +57,11 @@ def transaction_quarantine(records: DataFrame) -> DataFrame:
     return bad.dropDuplicates(COORDINATES).select("partition", "offset", "key", "value", "reason")
 
 
-def bank_balance(records: DataFrame, on_error: str = "fail") -> DataFrame:
+def bank_balance(records: DataFrame, on_error: str = "fail", collapse_copies: bool = True) -> DataFrame:
     """``(key, count, balance, time)`` per account; works on streams in update mode
     (format the streamed aggregate with ``format_balances``)."""
-    return format_balances(balance_aggregates(decode_transactions(records, on_error)))
+    tx = decode_transactions(records, on_error, collapse_copies=collapse_copies)
+    return format_balances(balance_aggregates(tx))
 
 
 def balance_records(balances: DataFrame) -> DataFrame:
