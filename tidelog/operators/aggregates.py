@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions.payloads import TWO_32, low_32_bits
+from tidelog.functions.payloads import low_32_bits
 from tidelog.functions.times import millis_to_iso
 
 
@@ -127,6 +127,3 @@ def fold_by_key(df: DataFrame, key: str, order: list[str], zero: tuple,
     return (partial.repartition(key).sortWithinPartitions(key, "__chunk")
             .mapInPandas(fold_sorted([key], merge), out_schema))
 
-
-__all__ = ["count_by_key", "balance_aggregates", "format_balances", "wrapped_balances",
-           "fold_by_key", "TWO_32"]
