@@ -43,3 +43,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tidelog/{name}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` once in the shared checkpoint folder (a reliable checkpoint)
+    and return a DataFrame that reads it back.
+
+    Used where a plan consumes the same intermediate table in two branches (a chunk
+    summary and a join back): without it each branch would scan and decode the log
+    again. Streaming frames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/tidelog/rdd")
+    return df.checkpoint(eager=True)
