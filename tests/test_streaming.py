@@ -72,3 +72,35 @@ def test_indexer_replay_after_crash(spark):
     got = {r.id: r.doc for r in jobs.indexed_store(spark, None, store).collect()}
     assert got == {"a": '{"meta":{"id":"a"},"v":4}', "b": '{"meta":{"id":"b"},"v":5}'}
     assert sorted(r.received for r in jobs.index_metrics(spark, metrics).collect()) == [3, 3]
+
+
+def test_bounded_copy_window_still_collapses_near_copies(spark):
+    df = records(spark, [(None, "a b"), (None, "b")])
+    root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
+    src, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
+    _stage(df, src, [(0, 2)])
+    _stage(df, src, [(0, 2)])  # the same records delivered again
+    run_until_caught_up(jobs.start_word_count(spark, src, ckpt, out, copy_window="1 hour"))
+    assert {r.word: r["count"] for r in jobs.word_count_snapshot(spark, out).collect()} == {"a": 1, "b": 2}
+
+
+def test_stream_bulk_sender_skips_empty_and_sends_last_versions(spark):
+    df = records(spark, [(None, '{"meta":{"id":"a"},"v":1}'), (None, '{"meta":{"id":"a"},"v":2}')])
+    root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
+    src, ckpt = f"{root}/src", f"{root}/ckpt"
+    _stage(df, src, [(0, 2)])
+    sent_dir = f"{root}/sent"
+
+    def sender(body):
+        # Records each request body in a file so the test can read what was sent.
+        import os
+        os.makedirs(sent_dir, exist_ok=True)
+        with open(f"{sent_dir}/{uuid.uuid4().hex}", "w") as fh:
+            fh.write(body)
+        return [{"index": {"status": 200}} for _ in range(body.count("\n") // 2)]
+
+    writer = jobs.bulk_send_writer(sender, "wikimedia")
+    run_until_caught_up(jobs.start_indexer(spark, src, ckpt, None, None, write_batch=writer))
+    import os
+    bodies = [open(f"{sent_dir}/{f}").read() for f in os.listdir(sent_dir)]
+    assert bodies == ['{"index":{"_index":"wikimedia","_id":"a"}}\n{"meta":{"id":"a"},"v":2}\n']

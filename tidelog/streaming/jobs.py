@@ -38,14 +38,29 @@ def _source(spark: SparkSession, path: str, files_per_batch: int | None) -> Data
     return read_record_stream(spark, path, files_per_batch)
 
 
+def collapse_copies(records: DataFrame, copy_window: str | None = None) -> DataFrame:
+    """Drop repeated copies of a record on a stream.
+
+    By default every coordinate ever seen is kept in state, which is exact but grows
+    with the log. When copies are known to arrive within ``copy_window`` of record time
+    (for example ``"2 hours"``), state older than that is evicted
+    (``dropDuplicatesWithinWatermark``) and stays bounded.
+    """
+    if copy_window:
+        return (records.withWatermark("timestamp", copy_window)
+                .dropDuplicatesWithinWatermark(COORDINATES))
+    return records.dropDuplicates(COORDINATES)
+
+
 # ---- word count --------------------------------------------------------------------
 
 def start_word_count(spark: SparkSession, source: str, checkpoint: str, out: str,
                      on_error: str = "fail", files_per_batch: int | None = 1,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, copy_window: str | None = None,
+                     write_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Running word counts; every batch writes the new total of each word it touched."""
-    records = _source(spark, source, files_per_batch).dropDuplicates(COORDINATES)
-    return start(word_count(records, on_error), checkpoint, "update", batch_writer(out),
+    records = collapse_copies(_source(spark, source, files_per_batch), copy_window)
+    return start(word_count(records, on_error), checkpoint, "update", write_batch or batch_writer(out),
                  available_now=available_now)
 
 
@@ -57,11 +72,14 @@ def word_count_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 def start_bank_balance(spark: SparkSession, source: str, checkpoint: str, out: str,
                        on_error: str = "fail", files_per_batch: int | None = 1,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, copy_window: str | None = None,
+                       write_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Running balances; every batch writes the absolute balance of each account it touched."""
-    records = _source(spark, source, files_per_batch).dropDuplicates(COORDINATES)
-    balances = format_balances(balance_aggregates(decode_transactions(records, on_error)))
-    return start(balances, checkpoint, "update", batch_writer(out), available_now=available_now)
+    records = collapse_copies(_source(spark, source, files_per_batch), copy_window)
+    tx = decode_transactions(records, on_error, collapse_copies=False)
+    balances = format_balances(balance_aggregates(tx))
+    return start(balances, checkpoint, "update", write_batch or batch_writer(out),
+                 available_now=available_now)
 
 
 def bank_balance_snapshot(spark: SparkSession, out: str) -> DataFrame:
@@ -166,6 +184,24 @@ def index_metrics(spark: SparkSession, metrics: str) -> DataFrame:
                         ).drop("batch_id")
 
 
+def bulk_send_writer(sender: Callable[[str], list[dict]], index: str, on_error: str = "fail",
+                     max_bytes: int = 5 << 20, max_docs: int = 1000
+                     ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body that sends each batch's last document per id to a search
+    index in size-capped bulk requests. Empty batches send nothing. A rejected item
+    fails the batch, so its input positions are not committed and it is retried;
+    replaying it rewrites the same documents."""
+    from tidelog.operators.documents import bulk_index_lines, send_bulk
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        good = good_records(checked_events(batch), on_error)
+        docs = good.groupBy("id").agg(F.max_by(F.col("value"), F.struct(*TIME_ORDER)).alias("doc"))
+        send_bulk(bulk_index_lines(docs, index), sender, max_bytes, max_docs)
+    return write
+
+
 # ---- capture files and text files -------------------------------------------------
 
 def start_feed_capture(spark: SparkSession, folder: str, checkpoint: str, out: str,
