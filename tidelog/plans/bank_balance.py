@@ -258,3 +258,44 @@ WITH b AS (""" + BANK_BALANCE_SQL + r""")
 SELECT (row_number() OVER (ORDER BY balance DESC, key ASC))::INT AS rank, key, balance
 FROM b ORDER BY balance DESC, key ASC LIMIT 20
 """
+
+TRANSACTION_QUARANTINE_SQL = r"""
+WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM bank_transactions
+), parsed AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM recs
+), fields AS (
+  SELECT *, json_type(j) AS jt, j->'amount' AS a, json_type(j->'amount') AS a_type,
+         j->>'time' AS t, json_type(j->'time') AS tt
+  FROM parsed
+), coerced AS (
+  SELECT *,
+    CASE
+      WHEN a_type = 'BOOLEAN' THEN CASE WHEN a::VARCHAR = 'true' THEN 1 ELSE 0 END
+      WHEN a_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(a::VARCHAR AS HUGEINT)
+      WHEN a_type = 'DOUBLE' THEN TRY_CAST(trunc(a::DOUBLE) AS HUGEINT)
+      WHEN a_type = 'VARCHAR' THEN COALESCE(
+          CASE WHEN regexp_matches(trim(a->>'$'), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(a->>'$') AS HUGEINT) END,
+          TRY_CAST(trunc(TRY_CAST(trim(a->>'$') AS DOUBLE)) AS HUGEINT),
+          CASE WHEN TRY_CAST(trim(a->>'$') AS DOUBLE) IS NULL THEN 0 END)
+      ELSE 0
+    END AS amount_exact,
+    CASE WHEN tt = 'VARCHAR'
+          AND regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$')
+         THEN TRY_CAST(substr(t, 1, least(length(t) - 1, 26)) AS TIMESTAMP) END AS ts
+  FROM fields
+), checked AS (
+  SELECT "partition", "offset", key, value, CASE
+    WHEN value IS NULL THEN 'null value'
+    WHEN j IS NULL OR len(json_keys(j)) <> len(list_distinct(json_keys(j))) THEN 'invalid JSON'
+    WHEN jt <> 'OBJECT' THEN 'not a JSON object'
+    WHEN a IS NULL THEN 'missing amount'
+    WHEN t IS NULL AND tt IS NULL THEN 'missing time'
+    WHEN ts IS NULL THEN 'time is not an ISO-8601 instant ending in Z'
+    WHEN amount_exact IS NULL OR amount_exact NOT BETWEEN -2147483648 AND 2147483647
+      THEN 'amount beyond the 32-bit range'
+  END AS reason
+  FROM coerced
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""

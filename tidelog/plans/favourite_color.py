@@ -193,3 +193,13 @@ FAVOURITE_COLOR_RECORDS_SQL = r"""
 WITH fc AS (""" + FAVOURITE_COLOR_SQL + r""")
 SELECT color AS key, unhex(lpad(printf('%X', count), 16, '0'))::BLOB AS value FROM fc
 """
+
+VOTE_QUARANTINE_SQL = r"""
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM color_votes)
+SELECT "partition", "offset", value,
+       CASE WHEN value IS NULL THEN 'null value'
+            WHEN value = '' THEN 'empty value'
+            WHEN NOT contains(value, ',') THEN 'no comma'
+            ELSE 'nothing after the commas' END AS reason
+FROM recs WHERE value IS NULL OR NOT regexp_matches(value, '^[^,]*,+[^,]')
+"""

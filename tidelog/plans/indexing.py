@@ -222,3 +222,26 @@ parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM
 SELECT topic || '_' || "partition" || '_' || "offset" AS id, value AS doc FROM parsed
 WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND len(json_keys(j)) = len(list_distinct(json_keys(j)))
 """
+
+FEED_QUARANTINE_SQL = r"""
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records),
+parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM recs),
+fields AS (
+  SELECT *, json_type(j) AS jt, json_type(j->'meta') AS mt, json_type(j->'meta'->'id') AS it FROM parsed
+), checked AS (
+  SELECT "partition", "offset", value, CASE
+    WHEN value IS NULL OR value = '' THEN 'null or empty value'
+    WHEN j IS NULL OR len(json_keys(j)) <> len(list_distinct(json_keys(j)))
+         OR (mt = 'OBJECT' AND len(json_keys(j->'meta')) <> len(list_distinct(json_keys(j->'meta'))))
+      THEN 'invalid JSON'
+    WHEN jt <> 'OBJECT' THEN 'not a JSON object'
+    WHEN mt IS NULL OR mt <> 'OBJECT' THEN 'meta is not an object'
+    WHEN it IS NULL THEN 'missing meta.id'
+    WHEN it = 'NULL' THEN 'null meta.id'
+    WHEN it = 'OBJECT' THEN 'meta.id is an object'
+    WHEN it = 'ARRAY' THEN 'meta.id is an array'
+  END AS reason
+  FROM fields
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""

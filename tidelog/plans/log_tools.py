@@ -53,3 +53,8 @@ FROM bank_transactions
 WHERE ("partition" = 0 AND "offset" >= 100) OR ("partition" = 1 AND "offset" >= 200)
    OR "partition" NOT IN (0, 1)
 """
+
+PIPE_TEXT_FILES_SQL = r"""
+WITH parts AS (SELECT string_split_regex(body, '\r?\n') AS l FROM feed_captures)
+SELECT unnest(l[1:len(l) - 1]) AS line FROM parts
+"""
