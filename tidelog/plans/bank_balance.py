@@ -299,3 +299,49 @@ WITH recs AS (
 )
 SELECT * FROM checked WHERE reason IS NOT NULL
 """
+
+BANK_BALANCE_RECORDS_SQL = r"""
+WITH b AS (""" + BANK_BALANCE_SQL + r""")
+SELECT key, '{"count":' || count || ',"balance":' || balance || ',"time":"' || time || '"}' AS value FROM b
+"""
+
+DECODE_TRANSACTIONS_SQL = r"""
+WITH tx AS (""" + _DECODED_SQL + r""")
+SELECT key, "partition", "offset", CAST(amount_exact AS INTEGER) AS amount, ts AS time FROM tx
+"""
+
+BANK_BALANCE_CHANGELOG_SQL = r"""
+WITH tx AS (""" + _DECODED_SQL + r"""),
+run AS (
+  SELECT "partition", "offset", key,
+         count(*) OVER w AS count, sum(amount_exact) OVER w AS balance,
+         greatest(max(epoch_us(ts) // 1000) OVER w, 0) AS ms
+  FROM tx WHERE key IS NOT NULL
+  WINDOW w AS (PARTITION BY key ORDER BY "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT "partition", "offset", key, count::BIGINT AS count, balance::BIGINT AS balance,
+       regexp_replace(strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z', '\.000Z$', 'Z') AS time
+FROM run
+"""
+
+# The same decoding with every representable amount kept (no 32-bit range check).
+_DECODED_ANY_AMOUNT_SQL = _DECODED_SQL.replace(
+    "  AND amount_exact BETWEEN -2147483648 AND 2147483647\n", "  AND amount_exact IS NOT NULL\n")
+
+BALANCE_FOLD_INT32_SQL = r"""
+WITH tx AS (""" + _DECODED_ANY_AMOUNT_SQL + r"""),
+agg AS (
+  SELECT key, count(*)::HUGEINT AS n, sum(amount_exact)::HUGEINT AS s,
+         greatest(max(epoch_us(ts) // 1000), 0) AS ms
+  FROM tx WHERE key IS NOT NULL GROUP BY key
+)
+SELECT key,
+       CAST(((n % 4294967296) + 4294967296) % 4294967296
+            - CASE WHEN ((n % 4294967296) + 4294967296) % 4294967296 >= 2147483648 THEN 4294967296 ELSE 0 END
+            AS INTEGER) AS count,
+       CAST(((s % 4294967296) + 4294967296) % 4294967296
+            - CASE WHEN ((s % 4294967296) + 4294967296) % 4294967296 >= 2147483648 THEN 4294967296 ELSE 0 END
+            AS INTEGER) AS balance,
+       regexp_replace(strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z', '\.000Z$', 'Z') AS time
+FROM agg
+"""

@@ -245,3 +245,43 @@ fields AS (
 )
 SELECT * FROM checked WHERE reason IS NOT NULL
 """
+
+# Capture files to frames: a frame's index is the number of empty lines before it; a
+# frame is complete when an empty line follows it; the text after the last LF is never
+# a complete line.
+FEED_CAPTURE_RECORDS_SQL = r"""
+WITH f AS (
+  SELECT file_name, string_split(replace(body, chr(13) || chr(10), chr(10)), chr(10)) AS l
+  FROM feed_captures
+), lines AS (
+  SELECT file_name, unnest(l) AS line, generate_subscripts(l, 1) AS i, len(l) AS n FROM f
+), complete AS (SELECT * FROM lines WHERE i < n),
+framed AS (
+  SELECT *, COALESCE(sum(CASE WHEN line = '' THEN 1 ELSE 0 END) OVER (
+                PARTITION BY file_name ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS frame,
+         sum(CASE WHEN line = '' THEN 1 ELSE 0 END) OVER (PARTITION BY file_name) AS frames
+  FROM complete
+)
+SELECT file_name, CAST(frame AS INTEGER) AS frame,
+       string_agg(regexp_replace(substr(line, 6), '^ ', ''), chr(10) ORDER BY i) AS value
+FROM framed
+WHERE frame < frames AND starts_with(line, 'data:')
+GROUP BY file_name, frame
+"""
+
+INDEX_CHANGE_FEED_SQL = r"""
+WITH recs AS (""" + FEED_CAPTURE_RECORDS_SQL + r"""),
+parsed AS (SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM recs),
+fields AS (
+  SELECT *, json_type(j) AS jt, json_type(j->'meta') AS mt, json_type(j->'meta'->'id') AS it,
+         j->'meta'->>'id' AS id
+  FROM parsed
+), good AS (
+  SELECT * FROM fields
+  WHERE value <> '' AND j IS NOT NULL AND jt = 'OBJECT'
+    AND len(json_keys(j)) = len(list_distinct(json_keys(j)))
+    AND mt = 'OBJECT' AND len(json_keys(j->'meta')) = len(list_distinct(json_keys(j->'meta')))
+    AND it IS NOT NULL AND it NOT IN ('NULL', 'OBJECT', 'ARRAY')
+)
+SELECT id, arg_max(value, (file_name, frame)) AS doc FROM good GROUP BY id
+"""
