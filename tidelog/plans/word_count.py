@@ -94,15 +94,17 @@ def frequent_words(tokens: DataFrame, share: float = 0.001) -> DataFrame:
     Bounded memory: a frequent-items sketch (support ``share / 2``, so at most
     ``2 / share`` candidates) finds every word at or above the threshold; the
     candidates, a list of proven size, are broadcast to count them exactly in a
-    second pass, which also counts all tokens. Words below the threshold are dropped.
+    second pass, which counts all other tokens under one null group. The total comes
+    from that small table (at most ``2 / share + 1`` rows), so the log is read twice.
     """
     sketch = tokens.stat.freqItems(["word"], share / 2)
     candidates = sketch.select(F.explode(F.col("word_freqItems")).alias("word")).distinct()
     marked = tokens.join(F.broadcast(candidates.withColumn("__cand", F.lit(True))), "word", "left")
     grouped = (marked.groupBy(F.when(F.col("__cand"), F.col("word")).alias("word"))
                .agg(F.count("*").alias("count")))
-    total = grouped.agg(F.sum("count")).scalar()
-    return (grouped.where(F.col("word").isNotNull() & (F.col("count") >= total * F.lit(share)))
+    # One task over the bounded table of candidate counts.
+    with_total = grouped.withColumn("__total", F.sum("count").over(Window.partitionBy()))
+    return (with_total.where(F.col("word").isNotNull() & (F.col("count") >= F.col("__total") * F.lit(share)))
             .select("word", F.col("count").cast("double").alias("count")))
 
 
