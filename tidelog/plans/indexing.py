@@ -94,8 +94,11 @@ def feed_documents(captures: DataFrame, on_error: str = "fail") -> DataFrame:
 
 # ---- jobs over a data folder -------------------------------------------------------
 
-def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_records(read_records(spark, table_path(data_dir, CHANGE_LOG)))
+def change_log(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """The change-event log; ``dedupe=False`` where the job is immune to repeated copies
+    (last value per id), which saves a shuffle of the raw payloads."""
+    records = read_records(spark, table_path(data_dir, CHANGE_LOG))
+    return distinct_records(records) if dedupe else records
 
 
 def document_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,8 @@ def document_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_change_records_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
-    return index_change_records(change_log(spark, data_dir), document_store(spark, data_dir), on_error)
+    return index_change_records(change_log(spark, data_dir, dedupe=False),
+                                document_store(spark, data_dir), on_error)
 
 
 def index_by_coordinates_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
@@ -124,7 +128,7 @@ def feed_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_index_requests_job(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX,
                             on_error: str = QUARANTINE) -> DataFrame:
-    return bulk_requests(change_log(spark, data_dir), index, on_error)
+    return bulk_requests(change_log(spark, data_dir, dedupe=False), index, on_error)
 
 
 def index_run_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
