@@ -28,3 +28,15 @@ def test_record_id_and_kafka_options(spark):
     assert df.select(record_id()).first()[0] == "recent-changes_0_0"
     opts = kafka_source_options("broker:9092", "t", {0: 5, 1: 7})
     assert opts["startingOffsets"] == '{"t": {"0": 5, "1": 7}}'
+
+
+def test_from_kafka_decodes_binary_and_replaces_bad_utf8(spark):
+    import datetime as dt
+    from tidelog.sources.records import from_kafka
+    # Rows shaped like Spark's Kafka source output; the invalid byte is made up for the test.
+    rows = [(b"k", b"caf\xc3\xa9", "t", 0, 0, dt.datetime(2024, 1, 1)),
+            (None, b"bad\xff", "t", 1, 5, dt.datetime(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "key BINARY, value BINARY, topic STRING, partition INT, "
+                                     "offset BIGINT, timestamp TIMESTAMP")
+    got = [(r.key, r.value) for r in from_kafka(df).orderBy("offset").collect()]
+    assert got == [("k", "café"), (None, "bad�")]

@@ -24,6 +24,7 @@ from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate
 from tidelog.operators.running import time_bucket
 from tidelog.operators.tables import group_count_changelog, regroup_deltas
+from tidelog.operators.transforms import filter_values_in
 from tidelog.plans import table_path
 from tidelog.sources.records import TIME_ORDER, distinct_records, read_records
 
@@ -52,7 +53,7 @@ def vote_quarantine(records: DataFrame) -> DataFrame:
 def kept_votes(records: DataFrame, on_error: str = "fail",
                allowed: list[str] | None = None) -> DataFrame:
     pairs = vote_pairs(records, on_error)
-    return pairs.where(F.col("color").isin(list(allowed or ALLOWED_COLORS)))
+    return filter_values_in(pairs, list(allowed or ALLOWED_COLORS), column="color")
 
 
 def current_colors(kept: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.text import word_tokens
 from tidelog.functions.wire import long_to_bytes
+from tidelog.operators.aggregates import count_by_key
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate
 from tidelog.operators.running import running_totals, time_bucket
+from tidelog.operators.transforms import flat_map_values, select_key
 from tidelog.plans import table_path
 from tidelog.sources.records import TIME_ORDER, distinct_records, read_records
 
@@ -47,8 +49,15 @@ def words(records: DataFrame, on_error: str = "fail") -> DataFrame:
 
 
 def word_count(records: DataFrame, on_error: str = "fail") -> DataFrame:
-    """``(word, count)`` over all good records; works on streams in update mode."""
-    return words(records, on_error).groupBy("word").agg(F.count("*").alias("count"))
+    """``(word, count)`` over all good records; works on streams in update mode.
+
+    Each line becomes one record per token (the token as value), re-keyed by the token
+    and counted per key.
+    """
+    lines = good_records(checked_lines(records), on_error).select("key", "value")
+    tokens = flat_map_values(lines, word_tokens(F.col("value")))
+    by_word = select_key(tokens, F.col("value"))
+    return count_by_key(by_word).withColumnRenamed("key", "word")
 
 
 def word_count_changelog(records: DataFrame, on_error: str = "fail",

@@ -94,6 +94,13 @@ def from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+def read_kafka(spark: SparkSession, options: dict[str, str], streaming: bool = False) -> DataFrame:
+    """A Kafka topic as the record frame (needs Spark's Kafka connector on the classpath);
+    build ``options`` with ``kafka_source_options``."""
+    reader = spark.readStream if streaming else spark.read
+    return from_kafka(reader.format("kafka").options(**options).load())
+
+
 def kafka_source_options(bootstrap_servers: str, topic: str, starting_offsets: str | dict = "earliest",
                          **extra: str) -> dict[str, str]:
     """Options for ``spark.read/readStream.format("kafka")``.
