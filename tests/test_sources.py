@@ -40,3 +40,33 @@ def test_from_kafka_decodes_binary_and_replaces_bad_utf8(spark):
                                      "offset BIGINT, timestamp TIMESTAMP")
     got = [(r.key, r.value) for r in from_kafka(df).orderBy("offset").collect()]
     assert got == [("k", "café"), (None, "bad�")]
+
+
+def test_read_incrementally_resumes_after_saved_positions(spark, tmp_path):
+    from tidelog.sources.positions import read_incrementally
+    df = records(spark, [("k", str(i), i % 2) for i in range(6)])
+    log, pos = str(tmp_path / "log"), str(tmp_path / "pos")
+    df.where("offset < 3").write.parquet(log)
+    first = read_incrementally(spark.read.parquet(log), pos)
+    assert sorted(r.offset for r in first.collect()) == [0, 1, 2]
+    df.where("offset >= 3").write.mode("append").parquet(log)
+    second = read_incrementally(spark.read.parquet(log), pos)
+    assert sorted(r.offset for r in second.collect()) == [3, 4, 5]
+    assert read_incrementally(spark.read.parquet(log), pos).count() == 0
+
+
+def test_read_incrementally_from_latest(spark, tmp_path):
+    from tidelog.sources.positions import read_incrementally
+    df = records(spark, [("k", str(i), i % 2) for i in range(6)])
+    log, pos = str(tmp_path / "log"), str(tmp_path / "pos")
+    df.where("offset < 4").write.parquet(log)
+    assert read_incrementally(spark.read.parquet(log), pos, "latest").count() == 0
+    df.where("offset >= 4").write.mode("append").parquet(log)
+    assert sorted(r.offset for r in read_incrementally(spark.read.parquet(log), pos).collect()) == [4, 5]
+
+
+def test_absent_store_is_empty(spark, tmp_path):
+    from tidelog.plans import indexing
+    assert indexing.document_store(spark, str(tmp_path)) is None
+    df = records(spark, [(None, '{"meta":{"id":"a"}}')])
+    assert [r.id for r in indexing.index_change_records(df, None).collect()] == ["a"]

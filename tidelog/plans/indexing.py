@@ -101,8 +101,14 @@ def change_log(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataF
     return distinct_records(records) if dedupe else records
 
 
-def document_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, DOC_STORE)).select("id", "doc")
+def document_store(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The current store, or None when it does not exist yet (an absent store is empty
+    and is created by the first write)."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(table_path(data_dir, DOC_STORE)).select("id", "doc")
+    except AnalysisException:
+        return None
 
 
 def document_requests(spark: SparkSession, data_dir: str) -> DataFrame:

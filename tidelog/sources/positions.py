@@ -62,7 +62,7 @@ def next_positions(read: DataFrame) -> DataFrame:
 
 def save_positions(read: DataFrame, path: str) -> None:
     """Save the next start positions of each partition (overwrites the folder)."""
-    next_positions(read).write.mode("overwrite").parquet(path)
+    next_positions(read).select("partition", "next_offset").write.mode("overwrite").parquet(path)
 
 
 def load_positions(spark: SparkSession, path: str) -> dict[int, int] | None:
@@ -72,3 +72,33 @@ def load_positions(spark: SparkSession, path: str) -> dict[int, int] | None:
     except Exception:  # absent folder: nothing saved yet
         return None
     return {int(r["partition"]): int(r["next_offset"]) for r in rows}
+
+
+def read_incrementally(records: DataFrame, positions_path: str,
+                       start: str | dict[int, int] = "earliest") -> DataFrame:
+    """Records after the positions the previous run saved, as a consumer group resumes.
+
+    On the first run (nothing saved) reading begins at ``start``; ``"latest"`` then
+    returns nothing and only remembers where the log ends. The next positions (one
+    small row per partition) are saved before returning, so the following run continues
+    there. The returned records are those this run read.
+    """
+    spark = records.sparkSession
+    saved = load_positions(spark, positions_path)
+    if saved is None and start == "latest":
+        ends = {int(r["partition"]): int(r["last_offset"])
+                for r in partition_end_offsets(records).collect()}
+        _save(spark, positions_path, {p: last + 1 for p, last in ends.items()})
+        return distinct_records(records.where(F.lit(False)))
+    read = read_from_positions(records, saved if saved is not None else start)
+    nxt = dict(saved or {})
+    for r in next_positions(read).collect():
+        nxt[int(r["partition"])] = int(r["next_offset"])
+    _save(spark, positions_path, nxt)
+    return read
+
+
+def _save(spark: SparkSession, path: str, positions: dict[int, int]) -> None:
+    rows = [(int(p), int(o)) for p, o in sorted(positions.items())]
+    (spark.createDataFrame(rows, "partition INT, next_offset BIGINT")
+     .coalesce(1).write.mode("overwrite").parquet(path))
