@@ -23,9 +23,10 @@ def test_favourite_color_fixture(spark):
     assert final == {"blue": 0, "green": 2, "red": 3}
 
 
-def test_favourite_color_changelog_fixture(spark):
+@pytest.mark.parametrize("chunking", [{"bucket_seconds": 2}, {"chunk_rows": 3}, {}])
+def test_favourite_color_changelog_fixture(spark, chunking):
     df = records(spark, [(None, v) for v in VOTES])
-    log = fc.favourite_color_changelog(df, bucket_seconds=2).collect()
+    log = fc.favourite_color_changelog(df, **chunking).collect()
     got = [(r.offset, r.step, r.color, r["count"]) for r in sorted(log, key=lambda r: (r.offset, r.step))]
     assert got == [(0, 1, "blue", 1), (1, 1, "green", 1), (2, 0, "blue", 0), (2, 1, "red", 1),
                    (3, 1, "red", 2), (7, 0, "red", 1), (7, 1, "red", 2), (8, 1, "green", 2),

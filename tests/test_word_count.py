@@ -50,9 +50,10 @@ def test_null_line_quarantined(spark):
     assert [(r.offset, r.key, r.reason) for r in bad] == [(1, "k", "null value")]
 
 
-def test_changelog_last_value_is_count(spark):
+@pytest.mark.parametrize("chunking", [{"bucket_seconds": 1}, {"chunk_rows": 2}])
+def test_changelog_last_value_is_count(spark, chunking):
     df = records(spark, [(None, "a b a"), (None, "b"), (None, ""), (None, "A")])
-    log = wc.word_count_changelog(df, bucket_seconds=1).collect()
+    log = wc.word_count_changelog(df, **chunking).collect()
     assert [(r.offset, r.position, r.word, r["count"]) for r in sorted(log, key=lambda r: (r.offset, r.position))] == [
         (0, 0, "a", 1), (0, 1, "b", 1), (0, 2, "a", 2), (1, 0, "b", 2), (2, 0, "", 1), (3, 0, "a", 3)]
 

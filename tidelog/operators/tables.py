@@ -58,7 +58,7 @@ def count_by_current_value(df: DataFrame, order: list[str] | None = None, key: s
 
 
 def regroup_deltas(df: DataFrame, order: list[str], bucket: Column, key: str = "key",
-                   value: str = "value") -> DataFrame:
+                   value: str = "value", checkpoint: bool = True) -> DataFrame:
     """Regroup a table by its value: every record leaves its key's old group and
     enters the new one.
 
@@ -67,7 +67,7 @@ def regroup_deltas(df: DataFrame, order: list[str], bucket: Column, key: str = "
     (unless the record deletes the key). The record's order columns are kept.
     """
     keyed = df.where(F.col(key).isNotNull())
-    with_prev = previous_value(keyed, [key], order, bucket, value, "__prev")
+    with_prev = previous_value(keyed, [key], order, bucket, value, "__prev", checkpoint)
     rows = F.array(
         F.struct(F.lit(0).alias("step"), F.col("__prev").alias("group"), F.lit(-1).alias("delta")),
         F.struct(F.lit(1).alias("step"), F.col(value).alias("group"), F.lit(1).alias("delta")),

@@ -22,7 +22,8 @@ from tidelog.functions.payloads import vote_columns
 from tidelog.functions.wire import long_to_bytes
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate
-from tidelog.operators.running import time_bucket
+from tidelog.operators.running import adaptive_time_bucket, time_bucket
+from tidelog.session import cut_lineage
 from tidelog.operators.tables import group_count_changelog, regroup_deltas
 from tidelog.operators.transforms import filter_values_in
 from tidelog.plans import table_path
@@ -80,7 +81,8 @@ def color_count_records(counts: DataFrame) -> DataFrame:
 
 def favourite_color_changelog(records: DataFrame, on_error: str = "fail",
                               allowed: list[str] | None = None,
-                              bucket_seconds: int = 600) -> DataFrame:
+                              bucket_seconds: int | None = None,
+                              chunk_rows: int = 1_000_000) -> DataFrame:
     """Every successive colour count: per kept vote, the old colour's count after the
     user leaves it (step 0, when the user had one), then the voted colour's count
     after the user joins it (step 1).
@@ -89,10 +91,11 @@ def favourite_color_changelog(records: DataFrame, on_error: str = "fail",
     per time chunk plus the totals of earlier chunks, so neither a busy voter nor a
     popular colour lands in a single task.
     """
-    kept = kept_votes(records, on_error, allowed).select(
-        F.col("user").alias("key"), F.col("color").alias("value"), *TIME_ORDER)
-    bucket = time_bucket(bucket_seconds)
-    deltas = regroup_deltas(kept, TIME_ORDER, bucket)
+    kept = cut_lineage(kept_votes(records, on_error, allowed).select(
+        F.col("user").alias("key"), F.col("color").alias("value"), *TIME_ORDER))
+    bucket = (time_bucket(bucket_seconds) if bucket_seconds
+              else adaptive_time_bucket(kept, chunk_rows))
+    deltas = regroup_deltas(kept, TIME_ORDER, bucket, checkpoint=False)
     counts = group_count_changelog(deltas, TIME_ORDER, bucket)
     return counts.select("partition", "offset", F.col("step").cast("int").alias("step"),
                          F.col("group").alias("color"), "count")

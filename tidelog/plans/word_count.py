@@ -17,7 +17,8 @@ from tidelog.functions.wire import long_to_bytes
 from tidelog.operators.aggregates import count_by_key
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate
-from tidelog.operators.running import running_totals, time_bucket
+from tidelog.operators.running import adaptive_time_bucket, running_totals, time_bucket
+from tidelog.session import cut_lineage
 from tidelog.operators.transforms import flat_map_values, select_key
 from tidelog.plans import table_path
 from tidelog.sources.records import TIME_ORDER, distinct_records, read_records
@@ -61,16 +62,20 @@ def word_count(records: DataFrame, on_error: str = "fail") -> DataFrame:
 
 
 def word_count_changelog(records: DataFrame, on_error: str = "fail",
-                         bucket_seconds: int = 600) -> DataFrame:
+                         bucket_seconds: int | None = None,
+                         chunk_rows: int = 1_000_000) -> DataFrame:
     """Every successive count of every word: one row per token, records taken in
     (timestamp, partition, offset) order and tokens by position.
 
     A hot word's running count is computed per time chunk plus the totals of earlier
-    chunks (``running_totals``), so it is spread over many tasks.
+    chunks (``running_totals``), so it is spread over many tasks. Chunks hold about
+    ``chunk_rows`` tokens each, or span ``bucket_seconds`` when that is given.
     """
-    toks = tokenize(records, on_error)
-    counted = running_totals(toks, ["word"], [*TIME_ORDER, "position"],
-                             time_bucket(bucket_seconds), sums={"count": F.lit(1).cast("bigint")})
+    toks = cut_lineage(tokenize(records, on_error))
+    bucket = (time_bucket(bucket_seconds) if bucket_seconds
+              else adaptive_time_bucket(toks, chunk_rows))
+    counted = running_totals(toks, ["word"], [*TIME_ORDER, "position"], bucket,
+                             sums={"count": F.lit(1).cast("bigint")}, checkpoint=False)
     return counted.select("partition", "offset", F.col("position").cast("int").alias("position"),
                           "word", "count")
 
