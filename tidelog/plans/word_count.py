@@ -175,7 +175,7 @@ def text_records(texts: DataFrame, text_col: str, offset_col: str, topic: str =
                         F.lit(None).cast("timestamp").alias("timestamp"))
 
 
-# Reference SQL (DuckDB) for the final word counts over the view ``word_lines``.
+# Equivalent SQL (DuckDB), used by the tests, for the final word counts over the view ``word_lines``.
 # Tokens: every maximal run of word characters in the lower-cased line, plus one empty
 # word for an empty line or a line that starts with a separator and holds a word character.
 WORD_COUNT_SQL = r"""
