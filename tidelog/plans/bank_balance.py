@@ -200,7 +200,7 @@ def fold_balances_job(spark: SparkSession, data_dir: str, on_error: str = QUARAN
     return folded.select("key", "count", "balance", millis_to_iso(F.col("time_ms")).alias("time"))
 
 
-# ---- equivalent SQL (DuckDB), used by the tests over the view ``bank_transactions`` --------------------
+# ---- equivalent SQL (DuckDB), used by the tests over the view ``bank_transactions``
 
 # Decoded good transactions with the coerced amount as an exact number.
 _DECODED_SQL = r"""

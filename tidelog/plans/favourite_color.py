@@ -145,7 +145,7 @@ def distinct_voters_job(spark: SparkSession, data_dir: str, on_error: str = QUAR
     return distinct_voters(vote_log(spark, data_dir, dedupe=False), on_error)
 
 
-# ---- equivalent SQL (DuckDB), used by the tests over the view ``color_votes`` --------------------------
+# ---- equivalent SQL (DuckDB), used by the tests over the view ``color_votes``
 
 _KEPT_VOTES_SQL = r"""
 WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM color_votes),

@@ -163,7 +163,7 @@ def index_change_feed_job(spark: SparkSession, data_dir: str, on_error: str = QU
     return feed_documents(capture_table(spark, data_dir), on_error)
 
 
-# ---- equivalent SQL (DuckDB), used by the tests --------------------------------------------------------
+# ---- equivalent SQL (DuckDB), used by the tests
 
 GET_DOCUMENTS_SQL = r"""
 SELECT id, doc FROM doc_index

@@ -51,7 +51,7 @@ def color_log_counts_changelog_job(spark: SparkSession, data_dir: str) -> DataFr
     return value_count_changelog(keyed_log(spark, data_dir, dedupe=True))
 
 
-# ---- equivalent SQL (DuckDB), used by the tests over the view ``color_log`` ----------------------------
+# ---- equivalent SQL (DuckDB), used by the tests over the view ``color_log``
 
 LATEST_BY_KEY_SQL = r"""
 WITH last AS (
