@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m tidelog bank_balance /data/logs /data/out/balances
+    python -m tidelog bank_balance /data/logs /data/out/balances
     python -m tidelog --list
 """
 
