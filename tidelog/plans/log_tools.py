@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelog.plans import table_path
-from tidelog.sources.positions import partition_end_offsets, read_from_positions
+from tidelog.session import new_run_dir
+from tidelog.sources.positions import partition_end_offsets, read_incrementally
 from tidelog.sources.records import distinct_records, read_records, require_coordinates
 from tidelog.sources.text_files import complete_lines
 
@@ -26,9 +27,14 @@ def partition_end_offsets_job(spark: SparkSession, data_dir: str,
 
 def read_from_positions_job(spark: SparkSession, data_dir: str,
                             start: str | dict[int, int] | None = None,
-                            table: str = "bank_transactions") -> DataFrame:
+                            table: str = "bank_transactions",
+                            positions_path: str | None = None) -> DataFrame:
+    """Read the log as a consumer that resumes from its saved positions, starting at
+    ``start`` (default ``{0: 100, 1: 200}``) when none are saved, and save the next
+    positions. Without ``positions_path`` a fresh consumer folder is used."""
     records = read_records(spark, table_path(data_dir, table))
-    return read_from_positions(records, DEFAULT_START if start is None else start)
+    path = positions_path or f"{new_run_dir(spark, 'positions')}/{table}"
+    return read_incrementally(records, path, DEFAULT_START if start is None else start)
 
 
 def pipe_text_files_job(spark: SparkSession, data_dir: str, table: str = "feed_captures") -> DataFrame:

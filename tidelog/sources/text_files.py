@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def complete_lines(files: DataFrame, body: str = "body") -> DataFrame:
+def complete_lines(files: DataFrame, body: str = "body", with_position: bool = False) -> DataFrame:
     """``(line)`` for every line ended by LF or CRLF; a last line without an end is
-    incomplete and skipped."""
+    incomplete and skipped. ``with_position`` adds ``file_name`` and ``line_no``."""
     pieces = F.split(F.col(body), r"\r?\n", -1)
     complete = F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    if with_position:
+        return files.select("file_name", F.posexplode(complete).alias("line_no", "line"))
     return files.select(F.explode(complete).alias("line"))
 
 
 def lines_to_records(lines: DataFrame, topic: str) -> DataFrame:
-    """Lines as unkeyed records of ``topic``."""
+    """Lines as unkeyed records of ``topic``; the file and line number, when present,
+    are kept so the log can be read back in order."""
+    extra = [c for c in ("file_name", "line_no") if c in lines.columns]
     return lines.select(F.lit(None).cast("string").alias("key"), F.col("line").alias("value"),
-                        F.lit(topic).alias("topic"))
+                        F.lit(topic).alias("topic"), *extra)
 
 
 def write_text(records: DataFrame, path: str) -> None:

@@ -28,7 +28,7 @@ from tidelog.operators.bad_records import good_records, bad_records
 from tidelog.session import configure
 from tidelog.sources.feed import capture_frames, read_capture_files
 from tidelog.sources.records import COORDINATES, LOG_ORDER, TIME_ORDER, read_record_stream
-from tidelog.sources.text_files import complete_lines
+from tidelog.sources.text_files import complete_lines, lines_to_records
 from tidelog.streaming.sinks import batch_writer, latest_snapshot, read_batches, start
 from tidelog.streaming.state import group_counts, regroup_stream
 
@@ -213,10 +213,27 @@ def start_feed_capture(spark: SparkSession, folder: str, checkpoint: str, out: s
     return start(frames, checkpoint, "append", path=out, available_now=available_now)
 
 
-def start_text_pipe(spark: SparkSession, folder: str, checkpoint: str, out: str,
-                    files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
-    """Complete lines of text files arriving in ``folder`` to LF-terminated text files."""
+def start_text_to_log(spark: SparkSession, folder: str, checkpoint: str, log: str,
+                      topic: str = "text-lines", files_per_batch: int | None = 1,
+                      available_now: bool = True) -> StreamingQuery:
+    """Complete lines of text files arriving in ``folder`` appended to a record log
+    (Parquet), one unkeyed record per line, each file read once across restarts."""
     configure(spark)
-    lines = complete_lines(read_capture_files(spark, folder, True, files_per_batch))
-    return start(lines.select(F.col("line").alias("value")), checkpoint, "append", path=out,
-                 fmt="text", available_now=available_now)
+    files = read_capture_files(spark, folder, True, files_per_batch)
+    records = lines_to_records(complete_lines(files, with_position=True), topic)
+    return start(records, checkpoint, "append", path=log, available_now=available_now)
+
+
+def start_log_to_text(spark: SparkSession, log: str, checkpoint: str, out: str,
+                      files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Records of a log written out as LF-terminated lines of text files, each record
+    once across restarts (the file sink's own commit log)."""
+    configure(spark)
+    reader = spark.readStream.schema(TEXT_LOG_SCHEMA).format("parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return start(reader.load(log).select("value"), checkpoint, "append", path=out, fmt="text",
+                 available_now=available_now)
+
+
+TEXT_LOG_SCHEMA = "key STRING, value STRING, topic STRING, file_name STRING, line_no INT"
