@@ -57,6 +57,11 @@ def transaction_quarantine(records: DataFrame) -> DataFrame:
     return bad.dropDuplicates(COORDINATES).select("partition", "offset", "key", "value", "reason")
 
 
+def fault_counts(records: DataFrame) -> DataFrame:
+    """Bad transaction records per reason: ``(reason, records)``, to watch producer health."""
+    return transaction_quarantine(records).groupBy("reason").agg(F.count("*").alias("records"))
+
+
 def bank_balance(records: DataFrame, on_error: str = "fail", collapse_copies: bool = True) -> DataFrame:
     """``(key, count, balance, time)`` per account; works on streams in update mode
     (format the streamed aggregate with ``format_balances``)."""
@@ -152,6 +157,10 @@ def transaction_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_quarantine(transaction_log(spark, data_dir))
 
 
+def transaction_fault_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fault_counts(transaction_log(spark, data_dir))
+
+
 def balance_fold_int32_job(spark: SparkSession, data_dir: str,
                            on_error: str = QUARANTINE) -> DataFrame:
     return balance_fold_int32(transaction_log(spark, data_dir), on_error)
@@ -345,3 +354,7 @@ SELECT key,
        regexp_replace(strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z', '\.000Z$', 'Z') AS time
 FROM agg
 """
+
+TRANSACTION_FAULT_COUNTS_SQL = r"""
+SELECT reason, count(*)::BIGINT AS records FROM (""" + TRANSACTION_QUARANTINE_SQL + r""") GROUP BY reason
+"""

@@ -177,6 +177,14 @@ def indexed_store(spark: SparkSession, base: DataFrame | None, store: str) -> Da
     return upsert_documents(base, written)
 
 
+def compact_store(spark: SparkSession, base: DataFrame | None, store: str, out: str) -> DataFrame:
+    """Fold the stream's per-batch document folders into one new snapshot of the store
+    at ``out`` (never over its own input) and return it; readers can then switch to the
+    snapshot and older batch folders can be retired."""
+    indexed_store(spark, base, store).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def index_metrics(spark: SparkSession, metrics: str) -> DataFrame:
     """Per micro-batch: records received, bad, good, and documents written."""
     return read_batches(spark, metrics,
