@@ -1,5 +1,5 @@
-"""Streaming jobs. Each ``start_*`` function reads a folder of exported log files as a
-stream, keeps its state under ``checkpoint`` and writes to ``out``; each ``*_snapshot``
+"""Streaming jobs. Each ``start_*`` function reads a stream of records (a streaming
+record frame, such as a Kafka topic, or a folder of exported log files), keeps its state under ``checkpoint`` and writes to ``out``; each ``*_snapshot``
 reads the final table back. With the same checkpoint a restarted query resumes after
 the last committed micro-batch, state included, so no record is counted twice or
 skipped; a batch that was written but not committed is replayed into the same folder.
@@ -33,9 +33,13 @@ from tidelog.streaming.sinks import batch_writer, latest_snapshot, read_batches,
 from tidelog.streaming.state import group_counts, regroup_stream
 
 
-def _source(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+def _source(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None) -> DataFrame:
+    """A streaming record frame: ``source`` is either one already (for example
+    ``read_kafka(spark, options, streaming=True)``) or a folder of exported log files."""
     configure(spark)
-    return read_record_stream(spark, path, files_per_batch)
+    if isinstance(source, DataFrame):
+        return source
+    return read_record_stream(spark, source, files_per_batch)
 
 
 def collapse_copies(records: DataFrame, copy_window: str | None = None) -> DataFrame:
