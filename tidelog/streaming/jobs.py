@@ -1,6 +1,7 @@
 """Streaming jobs. Each ``start_*`` function reads a stream of records (a streaming
-record frame, such as a Kafka topic, or a folder of exported log files), keeps its state under ``checkpoint`` and writes to ``out``; each ``*_snapshot``
-reads the final table back. With the same checkpoint a restarted query resumes after
+record frame, such as a Kafka topic, or a folder of exported log files), keeps its
+state under ``checkpoint`` and writes to ``out``; each ``*_snapshot`` reads the final
+table back. With the same checkpoint a restarted query resumes after
 the last committed micro-batch, state included, so no record is counted twice or
 skipped; a batch that was written but not committed is replayed into the same folder.
 
