@@ -29,16 +29,17 @@ def good_records(df: DataFrame, on_error: str = FAIL, reason: str = "reason") ->
     check_mode(on_error)
     r = F.col(reason)
     cols = [c for c in df.columns if c != reason]
-    # Each row becomes a zero- or one-element array that is exploded, instead of a
+    # Each row carries a zero- or one-element array that is exploded, instead of a
     # filter on ``reason``: Catalyst would push such a filter below the projection that
     # decodes the payload (and below any repartition), decoding every payload twice
     # and in the scan tasks. As a generator the decode runs once, where it is written.
-    one = F.array(F.struct(*cols))
+    # The columns pass through unchanged, so any partitioning on them is kept.
+    one = F.array(F.lit(True))
     if on_error == FAIL:
-        kept = F.when(r.isNull(), one).otherwise(F.raise_error(F.concat(F.lit("bad record: "), r)))
+        keep = F.when(r.isNull(), one).otherwise(F.raise_error(F.concat(F.lit("bad record: "), r)))
     else:
-        kept = F.when(r.isNull(), one)
-    return df.select(F.explode(kept).alias("__good")).select("__good.*")
+        keep = F.when(r.isNull(), one)
+    return df.select(*cols, F.explode(keep).alias("__keep")).drop("__keep")
 
 
 def bad_records(df: DataFrame, reason: str = "reason") -> DataFrame:

@@ -128,7 +128,7 @@ def distinct_accounts(tx: DataFrame) -> DataFrame:
 
 def transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transaction log; the decoders collapse copies after decoding."""
-    return spread_for_parsing(read_records(spark, table_path(data_dir, TRANSACTION_LOG)))
+    return spread_for_parsing(read_records(spark, table_path(data_dir, TRANSACTION_LOG)), COORDINATES)
 
 
 def bank_balance_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
