@@ -55,3 +55,10 @@ def test_chunked_running_totals_and_previous_value(spark, rows, width):
     prev = previous_value(df, ["key"], order, offset_bucket(width), "s", "prev")
     want_prev = df.withColumn("prev", F.lag("s").over(w))
     assert sorted(map(tuple, prev.collect())) == sorted(map(tuple, want_prev.collect()))
+
+
+def test_bank_balance_shuffles_twice_at_most(spark, small_dir):
+    """Spread by coordinates (small exports only), then the per-account aggregate: the
+    collapse of copies reuses the first partitioning."""
+    plan = _plan(bank_balance.bank_balance_job(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange RoundRobin") <= 2

@@ -33,12 +33,16 @@ def good_records(df: DataFrame, on_error: str = FAIL, reason: str = "reason") ->
     # filter on ``reason``: Catalyst would push such a filter below the projection that
     # decodes the payload (and below any repartition), decoding every payload twice
     # and in the scan tasks. As a generator the decode runs once, where it is written.
-    # The columns pass through unchanged, so any partitioning on them is kept.
-    one = F.array(F.lit(True))
     if on_error == FAIL:
+        # The columns travel inside the exploded value, so no later filter can be
+        # pushed below the check: every bad record fails the job, even one that a
+        # later step would have dropped.
+        one = F.array(F.struct(*cols))
         keep = F.when(r.isNull(), one).otherwise(F.raise_error(F.concat(F.lit("bad record: "), r)))
-    else:
-        keep = F.when(r.isNull(), one)
+        return df.select(F.explode(keep).alias("__good")).select("__good.*")
+    # Quarantine: the columns pass through unchanged, so partitioning on them is kept
+    # and later filters may run earlier (a dropped row is dropped either way).
+    keep = F.when(r.isNull(), F.array(F.lit(True)))
     return df.select(*cols, F.explode(keep).alias("__keep")).drop("__keep")
 
 
