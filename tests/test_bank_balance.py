@@ -43,6 +43,7 @@ def test_amount_coercion(spark, amount, coerced):
     assert [r.amount for r in bb.decode_transactions(df).collect()] == [coerced]
 
 
+# Malformed payloads, made up for the test.
 BAD = [None, "{", "[]", '"text"', '{"time":"2024-01-01T00:00:00Z"}', '{"amount":1}',
        '{"amount":1,"time":"2024-01-01"}', '{"amount":1,"time":"2024-02-30T00:00:00Z"}',
        '{"amount":1,"amount":2,"time":"2024-01-01T00:00:00Z"}',

@@ -10,6 +10,7 @@ from tidelog.plans import indexing as ix
 from tidelog.sources.feed import capture_frames
 from tidelog.sources.text_files import complete_lines
 
+# A small server-sent-event capture, made up for the test.
 FEED = (":keep-alive\n\n"
         "event: message\n"
         'data: {"meta":{"id":"a"},"title":"first","extra":1}\n\n'
@@ -45,6 +46,7 @@ def test_feed_documents_last_version_wins(spark):
                     "7": '{"meta":{"id":7},\n"title":"two lines"}'}
 
 
+# Malformed change events, made up for the test.
 @pytest.mark.parametrize("value", ["{}", '{"meta":{"id":null}}', '{"meta":{"id":{"x":1}}}',
                                    '{"meta":{"id":[1]}}', '{"meta":1}', "", None, "{", "[1]"])
 def test_bad_change_events(spark, value):

@@ -33,6 +33,7 @@ def test_favourite_color_changelog_fixture(spark, chunking):
                    (9, 1, "red", 3)]
 
 
+# Malformed vote lines, made up for the test.
 @pytest.mark.parametrize("bad", ["lee", "lee,", "lee,,", "", None])
 def test_bad_votes(spark, bad):
     df = records(spark, [(None, "a,red"), (None, bad)])

@@ -74,7 +74,8 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     from tidelog.session import configure
-    spark = configure(SparkSession.builder.appName(f"tidelog-{args.job}").getOrCreate())
+    spark = configure(SparkSession.builder.appName(f"tidelog-{args.job}")
+                      .config("spark.ui.enabled", "false").getOrCreate())
     JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_dir)
 
 
