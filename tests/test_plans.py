@@ -57,8 +57,15 @@ def test_chunked_running_totals_and_previous_value(spark, rows, width):
     assert sorted(map(tuple, prev.collect())) == sorted(map(tuple, want_prev.collect()))
 
 
-def test_bank_balance_shuffles_twice_at_most(spark, small_dir):
-    """Spread by coordinates (small exports only), then the per-account aggregate: the
-    collapse of copies reuses the first partitioning."""
+def test_collapsing_copies_is_partial_before_its_shuffle(spark, small_dir):
+    """Copies are collapsed map-side before the shuffle on coordinates, so a record
+    copied a great many times never concentrates in one task; the spread of a small
+    export is round-robin."""
     plan = _plan(bank_balance.bank_balance_job(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange RoundRobin") <= 2
+    lines = plan.split("\n")
+    coord_exchange = [i for i, line in enumerate(lines)
+                      if "Exchange hashpartitioning(topic" in line]
+    assert coord_exchange
+    below = "\n".join(lines[coord_exchange[0] + 1:])
+    assert "HashAggregate" in below.split("Exchange")[0]
+    assert "hashpartitioning(topic" not in below

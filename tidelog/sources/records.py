@@ -50,19 +50,19 @@ def conform_records(df: DataFrame) -> DataFrame:
     )
 
 
-def spread_for_parsing(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+def spread_for_parsing(df: DataFrame) -> DataFrame:
     """Give CPU-heavy decoding every core when the scan has fewer splits than cores.
 
     A log exported as a few large unsplittable files scans in a few tasks; decoding
     JSON there would run on a few threads. When the scan has fewer partitions than the
     cluster's default parallelism, rows are spread round-robin first. A large export
     already scans in many tasks and is left alone, so no shuffle is added at scale.
-    With ``by`` the rows are hash-partitioned on those columns instead, so a later
-    aggregate on them (collapsing copies) needs no shuffle of its own.
+    Round-robin, not by key or coordinates: one record copied a great many times must
+    not land in one task before the map-side collapse of copies.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *by) if by else df.repartition(target)
+        return df.repartition(target)
     return df
 
 
