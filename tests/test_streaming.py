@@ -36,6 +36,18 @@ def test_word_count_stream_with_restart(spark):
     assert streamed == batch
 
 
+def test_stream_changelog_lists_updates_per_batch(spark):
+    from tidelog.streaming.sinks import batch_changelog, read_batches
+    df = records(spark, [(None, "a"), (None, "a b"), (None, "b")])
+    root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
+    src, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
+    _stage(df, src, [(0, 1), (1, 2), (2, 3)])
+    run_until_caught_up(jobs.start_word_count(spark, src, ckpt, out))
+    log = batch_changelog(read_batches(spark, out, "word STRING, count BIGINT")).collect()
+    assert [(r.batch_id, r.word, r["count"]) for r in sorted(log, key=lambda r: (r.batch_id, r.word))] == [
+        (0, "a", 1), (1, "a", 2), (1, "b", 1), (2, "b", 2)]
+
+
 def test_favourite_color_stream_keeps_retractions(spark):
     votes = ["stephane,blue", "john,green", "stephane,red", "alice,red", "john,yellow",
              "alice,red", "kim,green,extra", ",red"]

@@ -40,6 +40,13 @@ def latest_snapshot(batches: DataFrame, keys: list[str], values: list[str]) -> D
     return agg.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
+def batch_changelog(batches: DataFrame) -> DataFrame:
+    """The changelog a stream published: every value written, with the micro-batch that
+    wrote it. Update mode writes one row per key a batch touched, so this is the
+    successive values of each key at micro-batch granularity, in ``batch_id`` order."""
+    return batches.orderBy("batch_id")
+
+
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
     query.awaitTermination()
