@@ -15,16 +15,22 @@ def parse_instant_z(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_Z), F.try_to_timestamp(text))
 
 
+def format_utc(ts: Column, pattern: str) -> Column:
+    """Render an instant with a datetime pattern in UTC, whatever the session time zone
+    (``date_format`` would use the session's zone)."""
+    return F.to_csv(F.struct(ts.alias("t")), {"timestampFormat": pattern, "timeZone": "UTC"})
+
+
 def millis_to_iso(ms: Column) -> Column:
     """Epoch milliseconds as ``yyyy-MM-ddTHH:mm:ss.SSSZ``, without a ``.000`` fraction."""
-    text = F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    text = format_utc(F.timestamp_millis(ms), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
     return F.regexp_replace(text, r"\.000Z$", "Z")
 
 
 def instant_to_iso(ts: Column) -> Column:
     """A timestamp as ``yyyy-MM-ddTHH:mm:ss`` plus the shortest exact 3- or 6-digit
     fraction (none when zero) and ``Z``."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    base = format_utc(ts, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.unix_micros(ts) - F.floor(F.unix_micros(ts) / 1_000_000) * 1_000_000
     frac = (F.when(micros == 0, F.lit(""))
             .when(micros % 1000 == 0, F.concat(F.lit("."), F.lpad((micros / 1000).cast("bigint").cast("string"), 3, "0")))
