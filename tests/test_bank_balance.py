@@ -125,3 +125,14 @@ def test_estimates_within_bounds(spark, small_dir):
         target = math.ceil(p * n)
         allowed = {amounts[i - 1] for i in range(max(1, target - int(0.01 * n)), min(n, target + int(0.01 * n)) + 1)}
         assert q[name] in allowed
+
+
+def test_time_text_ignores_session_time_zone(spark):
+    df = records(spark, TX[:3])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r.key: r.time for r in bb.bank_balance(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {"a": "2024-01-01T00:00:06.120Z"}
