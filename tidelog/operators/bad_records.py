@@ -1,7 +1,7 @@
 """What to do with records that cannot be decoded.
 
 Decoders add a ``reason`` column (null for good records). By default a bad record
-fails the job, as the original consumers do; in quarantine mode bad records are set
+fails the job, as a strict consumer would; in quarantine mode bad records are set
 aside with their reason and processing goes on.
 """
 

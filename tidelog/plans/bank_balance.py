@@ -93,7 +93,8 @@ def balance_changelog(records: DataFrame, on_error: str = "fail",
 
 
 def balance_fold_int32(records: DataFrame, on_error: str = "fail") -> DataFrame:
-    """The original job's exact output: count and balance wrap at 32 bits."""
+    """Balances as a 32-bit consumer keeps them: count and balance wrap at 32 bits
+    (two's complement) and amounts keep their low 32 bits."""
     tx = decode_transactions(records, on_error, wrap_amounts=True)
     return wrapped_balances(tx)
 
