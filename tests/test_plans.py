@@ -69,3 +69,20 @@ def test_collapsing_copies_is_partial_before_its_shuffle(spark, small_dir):
     below = "\n".join(lines[coord_exchange[0] + 1:])
     assert "HashAggregate" in below.split("Exchange")[0]
     assert "hashpartitioning(topic" not in below
+
+
+def test_time_chunks_stay_balanced_under_a_burst(spark):
+    """Half of all rows fall in one second; chunks still hold about the target rows."""
+    import datetime as dt
+    from tidelog.operators.running import balanced_time_chunks
+    base = dt.datetime(2024, 1, 1)
+    rows = [(base + dt.timedelta(hours=i),) for i in range(2000)]
+    rows += [(base + dt.timedelta(microseconds=i),) for i in range(2000)]  # the burst
+    df = spark.createDataFrame(rows, "timestamp TIMESTAMP")
+    chunked = balanced_time_chunks(df, target_rows=400)(df)
+    sizes = [r["count"] for r in chunked.groupBy("__time_chunk").count().collect()]
+    assert sum(sizes) == 4000
+    assert len(sizes) >= 8 and max(sizes) <= 800
+    firsts = chunked.groupBy("__time_chunk").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+    spans = sorted((r.lo, r.hi, r["__time_chunk"]) for r in firsts.collect())
+    assert [c for _, _, c in spans] == sorted(c for _, _, c in spans)  # chunks rise with time

@@ -22,7 +22,7 @@ from tidelog.functions.payloads import vote_columns
 from tidelog.functions.wire import long_to_bytes
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate
-from tidelog.operators.running import adaptive_time_bucket, time_bucket
+from tidelog.operators.running import balanced_time_chunks, time_bucket
 from tidelog.operators.tables import group_count_changelog, regroup_deltas
 from tidelog.operators.transforms import filter_values_in
 from tidelog.plans import table_path
@@ -93,10 +93,17 @@ def favourite_color_changelog(records: DataFrame, on_error: str = "fail",
     """
     kept = cut_lineage(kept_votes(records, on_error, allowed).select(
         F.col("user").alias("key"), F.col("color").alias("value"), *TIME_ORDER))
-    bucket = (time_bucket(bucket_seconds) if bucket_seconds
-              else adaptive_time_bucket(kept, chunk_rows))
-    deltas = regroup_deltas(kept, TIME_ORDER, bucket, checkpoint=False)
-    counts = group_count_changelog(deltas, TIME_ORDER, bucket)
+    if bucket_seconds:
+        bucket = time_bucket(bucket_seconds)
+        deltas = regroup_deltas(kept, TIME_ORDER, bucket, checkpoint=False)
+        counts = group_count_changelog(deltas, TIME_ORDER, bucket)
+    else:
+        # Chunks cut at quantiles of vote time; deltas carry the vote's time, so the
+        # same cuts place every delta in its vote's chunk.
+        chunk = balanced_time_chunks(kept, chunk_rows)
+        bucket = F.col("__time_chunk")
+        deltas = regroup_deltas(chunk(kept), TIME_ORDER, bucket, checkpoint=False)
+        counts = group_count_changelog(chunk(deltas), TIME_ORDER, bucket)
     return counts.select("partition", "offset", F.col("step").cast("int").alias("step"),
                          F.col("group").alias("color"), "count")
 

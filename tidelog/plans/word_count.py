@@ -17,7 +17,7 @@ from tidelog.functions.wire import long_to_bytes
 from tidelog.operators.aggregates import count_by_key
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate
-from tidelog.operators.running import adaptive_time_bucket, running_totals, time_bucket
+from tidelog.operators.running import balanced_time_chunks, running_totals, time_bucket
 from tidelog.operators.transforms import flat_map_values, select_key
 from tidelog.plans import table_path
 from tidelog.session import cut_lineage
@@ -69,12 +69,15 @@ def word_count_changelog(records: DataFrame, on_error: str = "fail",
 
     A hot word's running count is computed per time chunk plus the totals of earlier
     chunks (``running_totals``), so it is spread over many tasks. Chunks hold about
-    ``chunk_rows`` tokens each, or span ``bucket_seconds`` when that is given.
+    ``chunk_rows`` tokens each (cut at quantiles of record time), or span
+    ``bucket_seconds`` when that is given.
     """
     toks = cut_lineage(tokenize(records, on_error))
-    bucket = (time_bucket(bucket_seconds) if bucket_seconds
-              else adaptive_time_bucket(toks, chunk_rows))
-    counted = running_totals(toks, ["word"], [*TIME_ORDER, "position"], bucket,
+    if bucket_seconds:
+        chunked, bucket = toks, time_bucket(bucket_seconds)
+    else:
+        chunked, bucket = balanced_time_chunks(toks, chunk_rows)(toks), F.col("__time_chunk")
+    counted = running_totals(chunked, ["word"], [*TIME_ORDER, "position"], bucket,
                              sums={"count": F.lit(1).cast("bigint")}, checkpoint=False)
     return counted.select("partition", "offset", F.col("position").cast("int").alias("position"),
                           "word", "count")
