@@ -59,3 +59,12 @@ def cut_lineage(df):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/tidelog/rdd")
     return df.checkpoint(eager=True)
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20,
+                           minimum: int = 200) -> int:
+    """A ``spark.sql.shuffle.partitions`` value for a job whose largest shuffle is about
+    ``input_bytes`` (for these jobs, the decoded log): one partition per
+    ``partition_bytes``, so each reducer's share fits in executor memory without
+    spilling much. AQE merges partitions that turn out small."""
+    return max(minimum, -(-int(input_bytes) // partition_bytes))
