@@ -70,3 +70,9 @@ def test_absent_store_is_empty(spark, tmp_path):
     assert indexing.document_store(spark, str(tmp_path)) is None
     df = records(spark, [(None, '{"meta":{"id":"a"}}')])
     assert [r.id for r in indexing.index_change_records(df, None).collect()] == ["a"]
+
+
+def test_shuffle_partition_sizing():
+    from tidelog.session import shuffle_partitions_for
+    assert shuffle_partitions_for(100 * 2 ** 40) == 409600
+    assert shuffle_partitions_for(1000) == 200
