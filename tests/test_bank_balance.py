@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import records
+from tidelog.functions.payloads import transaction_columns
 from tidelog.plans import bank_balance as bb
 
 TX = [
@@ -136,3 +138,23 @@ def test_time_text_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {"a": "2024-01-01T00:00:06.120Z"}
+
+
+def test_values_at_the_edges_of_the_decoders(spark):
+    """Payloads made up for the test, with the amount each must give; None for a bad record."""
+    record = lambda amount, time="2024-01-01T00:00:00Z": '{"amount":%s,"time":"%s"}' % (amount, time)
+    cases = [(record('"7.99"'), 7), (record("7.99e0"), 7), (record('"-7.96"'), -7), (record('"2147483647.99"'), 2147483647),
+             (record("1e40"), None), (record("1") + " trailing", None), (record("1") + record("2"), None),
+             (record("1") + ',"#end#"', None), (" " + record("3") + " ", 3), (record("1", "2024-01-01T00:00:00Z\\n"), None)]
+    df = records(spark, [("k", value) for value, _ in cases])
+    columns = transaction_columns(F.col("value"))
+    rows = df.select("offset", columns["amount"].alias("amount"), columns["reason"].alias("reason")).orderBy("offset").collect()
+    assert [None if row.reason else row.amount for row in rows] == [amount for _, amount in cases]
+    wrapped = transaction_columns(F.col("value"), wrap_amounts=True)
+    huge = df.where("offset = 4").select(wrapped["amount"].alias("amount"), wrapped["reason"].alias("reason")).first()
+    assert tuple(huge) == (0, None)
+
+
+def test_far_future_times_are_cut_to_milliseconds(spark):
+    df = records(spark, [("k", '{"amount":1,"time":"9000-01-01T00:00:00.999999Z"}')])
+    assert bb.bank_balance(df).first().time == "9000-01-01T00:00:00.999Z"

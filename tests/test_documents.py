@@ -110,3 +110,19 @@ def test_run_totals(spark):
 def test_complete_lines(spark):
     files = spark.createDataFrame([("foo\r\nbar\n\nlast",), ("only-partial",)], "body STRING")
     assert sorted(r.line for r in complete_lines(files).collect()) == ["", "bar", "foo"]
+
+
+def test_documents_are_one_line_in_a_bulk_body(spark):
+    lines = ix.bulk_requests(records(spark, [(None, '{\n  "meta": {"id": "a"}\r\n}')]), "wikimedia")
+
+    def one_line_each(body):
+        assert body.count("\n") == 2 and "\r" not in body
+        return [{"index": {"status": 201}}]
+
+    send_bulk(lines, one_line_each)
+
+
+def test_ids_are_kept_as_written(spark):
+    ids = ["7.0", "1.50", "1e3", "12", "true"]
+    df = records(spark, [(None, '{"meta":{"id":%s}}' % i) for i in ids] + [(None, '{"meta":{"id":"a"}} x')])
+    assert {r.id for r in ix.bulk_requests(df, "w", on_error="quarantine").collect()} == set(ids)

@@ -8,8 +8,12 @@ VARIANT with ``try_parse_json``, which rejects malformed text and repeated field
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidelog.functions.times import parse_instant_z
 
@@ -52,12 +56,28 @@ def _field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+# Ends the array in which a payload is parsed, to see that nothing follows the payload.
+_END = "#end#"
+
+
+def _parsed(value: Column) -> Column:
+    """``value`` parsed as the first element of an array that ends with a mark. The parser
+    ignores text after a complete JSON value, so a payload is parsed between brackets."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+
+
+def _is_one_value(v: Column) -> Column:
+    """Whether the parsed text was exactly one JSON value."""
+    return (F.try_variant_get(v, "$[1]", "string") == _END) & _field(v, "$[2]").isNull()
+
+
 def _truncated_double(d: Column) -> Column:
-    """A double truncated toward zero, as DECIMAL(38,0); null for NaN-free values too
-    large to hold, 0 for NaN."""
-    whole = F.when(d >= 0, F.floor(d.cast("decimal(38,1)"))).otherwise(F.ceil(d.cast("decimal(38,1)")))
-    return (F.when(F.isnan(d), F.lit(0).cast("decimal(38,0)"))
-            .when(F.abs(d) < F.lit(1e37), whole.cast("decimal(38,0)")))
+    """A double truncated toward zero, as DECIMAL(38,0); 0 for NaN, null if it is too large."""
+    zero = F.lit(0).cast("decimal(38,0)")
+    # From 2^53 up doubles have no fraction; below, a cast to BIGINT truncates exactly.
+    return (F.when(F.isnan(d), zero)
+            .when(F.abs(d) < F.lit(float(1 << 53)), d.cast("bigint").cast("decimal(38,0)"))
+            .when(F.abs(d) < F.lit(1e37), d.cast("decimal(38,0)")))
 
 
 def exact_amount(a: Column) -> Column:
@@ -101,27 +121,33 @@ def transaction_columns(value: Column, wrap_amounts: bool = False) -> dict[str,
     ``wrap_amounts``, has an amount outside the 32-bit range. With ``wrap_amounts``
     amounts keep their low 32 bits instead.
     """
-    v = F.try_parse_json(value)
-    a = _field(v, "$.amount")
-    t = _field(v, "$.time")
+    v = _parsed(value)
+    a = _field(v, "$[0].amount")
+    t = _field(v, "$[0].time")
     exact = exact_amount(a)
     time = parse_instant_z(F.try_variant_get(t, "$", "string"))
     in_range = exact.between(INT_MIN, INT_MAX)
     checks = [(value.isNull(), "null value"),
-              (v.isNull(), "invalid JSON"),
+              (~F.coalesce(_is_one_value(v), F.lit(False)), "invalid JSON"),
               (~_is_object(value), "not a JSON object"),
               (a.isNull(), "missing amount"),
               (t.isNull(), "missing time"),
               (time.isNull(), "time is not an ISO-8601 instant ending in Z")]
     if wrap_amounts:
-        checks.append((exact.isNull(), "amount is not representable"))
-        amount = low_32_bits(exact)
+        # Numbers too large for an exact value are multiples of 2^32.
+        amount = low_32_bits(F.coalesce(exact, F.lit(0).cast("decimal(38,0)")))
     else:
         checks.append((exact.isNull() | ~in_range, "amount beyond the 32-bit range"))
         amount = F.when(in_range, exact.cast("int"))
     return {"amount": amount, "time": time, "reason": first_fault(checks)}
 
 
+@F.pandas_udf(StringType())
+def _written_id(values: pd.Series) -> pd.Series:
+    """``meta.id`` of JSON texts, a number with a fraction or exponent as it is written."""
+    return values.map(lambda text: json.loads(text, parse_float=str)["meta"]["id"], na_action="ignore").astype(object)
+
+
 def change_event_id_columns(value: Column) -> dict[str, Column]:
     """The document id of a change event: its ``meta.id``.
 
@@ -130,13 +156,13 @@ def change_event_id_columns(value: Column) -> dict[str, Column]:
     repeated fields included), ``meta`` is not an object, or the id is missing, null, an
     object or an array.
     """
-    v = F.try_parse_json(value)
-    meta = _field(v, "$.meta")
-    idv = _field(v, "$.meta.id")
+    v = _parsed(value)
+    meta = _field(v, "$[0].meta")
+    idv = _field(v, "$[0].meta.id")
     it = _vtype(idv)
     reason = first_fault([
         (value.isNull() | (value == ""), "null or empty value"),
-        (v.isNull(), "invalid JSON"),
+        (~F.coalesce(_is_one_value(v), F.lit(False)), "invalid JSON"),
         (~_is_object(value), "not a JSON object"),
         (meta.isNull() | ~_is_object_variant(meta), "meta is not an object"),
         (idv.isNull(), "missing meta.id"),
@@ -144,14 +170,16 @@ def change_event_id_columns(value: Column) -> dict[str, Column]:
         (it.startswith("OBJECT"), "meta.id is an object"),
         (it.startswith("ARRAY"), "meta.id is an array"),
     ])
-    return {"id": F.try_variant_get(idv, "$", "string"), "reason": reason}
+    # Parsing rewrites such numbers (7.0 as 7), so only their texts are read once more.
+    rewritten = reason.isNull() & (it.startswith("DECIMAL") | it.isin("DOUBLE", "FLOAT"))
+    written = _written_id(F.when(rewritten, value))
+    return {"id": F.coalesce(written, F.try_variant_get(idv, "$", "string")), "reason": reason}
 
 
 def json_object_reason(value: Column) -> Column:
     """Null when ``value`` is a JSON object without repeated fields, else the fault."""
-    v = F.try_parse_json(value)
     return first_fault([(value.isNull(), "null value"),
-                        (v.isNull(), "invalid JSON"),
+                        (~F.coalesce(_is_one_value(_parsed(value)), F.lit(False)), "invalid JSON"),
                         (~_is_object(value), "not a JSON object")])
 
 

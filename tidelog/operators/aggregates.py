@@ -23,11 +23,6 @@ def count_by_key(df: DataFrame, key: str = "key") -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("count"))
 
 
-def _time_millis(time: Column) -> Column:
-    # Cut to milliseconds toward the past, like an epoch-millisecond conversion.
-    return F.floor(F.unix_micros(time) / F.lit(1000)).cast("bigint")
-
-
 def balance_aggregates(df: DataFrame, key: str = "key", amount: str = "amount",
                        time: str = "time") -> DataFrame:
     """Per key: ``count``, ``balance`` (sum of amounts, BIGINT) and ``time_ms``, the greatest
@@ -41,7 +36,7 @@ def balance_aggregates(df: DataFrame, key: str = "key", amount: str = "amount",
             .groupBy(key)
             .agg(F.count("*").alias("count"),
                  F.sum(F.col(amount).cast("bigint")).alias("balance"),
-                 F.greatest(F.max(_time_millis(F.col(time))), F.lit(0).cast("bigint")).alias("time_ms")))
+                 F.greatest(F.max(F.unix_millis(F.col(time))), F.lit(0).cast("bigint")).alias("time_ms")))
 
 
 def format_balances(agg: DataFrame, key: str = "key") -> DataFrame:
@@ -63,7 +58,7 @@ def wrapped_balances(df: DataFrame, key: str = "key", amount: str = "amount",
            .groupBy(key)
            .agg(F.count("*").alias("n"),
                 F.sum(F.col(amount).cast("decimal(38,0)")).alias("s"),
-                F.greatest(F.max(_time_millis(F.col(time))), F.lit(0).cast("bigint")).alias("time_ms")))
+                F.greatest(F.max(F.unix_millis(F.col(time))), F.lit(0).cast("bigint")).alias("time_ms")))
     return agg.select(key,
                       low_32_bits(F.col("n").cast("decimal(38,0)")).alias("count"),
                       low_32_bits(F.col("s")).alias("balance"),

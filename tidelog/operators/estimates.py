@@ -1,4 +1,4 @@
-"""Bounded-memory estimates: distinct counts, quantiles and frequent items.
+"""Bounded-memory estimates: distinct counts and quantiles.
 
 Each runs as an aggregate with mergeable sketches (HyperLogLog++, Greenwald-Khanna),
 so executors build partial sketches and only sketches cross the shuffle.
@@ -24,17 +24,3 @@ def quantile_estimates(df: DataFrame, column: Column, quantiles: dict[str, float
     arr = F.percentile_approx(column, qs, accuracy)
     row = df.agg(arr.alias("q"))
     return row.select(*[F.col("q")[i].cast(cast).alias(name) for i, name in enumerate(quantiles)])
-
-
-def frequent_items(counts: DataFrame, item: str, count: str, share: float) -> DataFrame:
-    """Items whose count is at least ``share`` of the total.
-
-    ``counts`` is a per-item count table (an exact aggregate, which Spark computes
-    with partial aggregation, so memory per task is bounded by the items a task
-    sees). The total is a one-row aggregate joined back without a shuffle of the
-    counts.
-    """
-    total = counts.agg(F.sum(count).alias("__total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col(count) >= F.col("__total") * F.lit(share))
-            .select(item, F.col(count).cast("double").alias(count)))

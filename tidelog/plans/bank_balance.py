@@ -27,7 +27,8 @@ from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate, quantile_estimates
 from tidelog.operators.running import offset_bucket, running_totals
 from tidelog.plans import table_path
-from tidelog.sources.records import COORDINATES, LOG_ORDER, read_records, spread_for_parsing
+from tidelog.sources.records import COORDINATES, LOG_ORDER, read_records
+from tidelog.sources.sinks import published
 
 TRANSACTION_LOG = "bank_transactions"
 
@@ -83,7 +84,7 @@ def balance_changelog(records: DataFrame, on_error: str = "fail",
     of earlier chunks, so the busiest account is spread over many tasks.
     """
     tx = decode_transactions(records, on_error).where(F.col("key").isNotNull())
-    ms = F.floor(F.unix_micros(F.col("time")) / F.lit(1000)).cast("bigint")
+    ms = F.unix_millis(F.col("time"))
     run = running_totals(tx, ["key"], LOG_ORDER, offset_bucket(chunk_offsets),
                          sums={"count": F.lit(1).cast("bigint"),
                                "balance": F.col("amount").cast("bigint")},
@@ -129,7 +130,7 @@ def distinct_accounts(tx: DataFrame) -> DataFrame:
 
 def transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transaction log; the decoders collapse copies after decoding."""
-    return spread_for_parsing(read_records(spark, table_path(data_dir, TRANSACTION_LOG)))
+    return read_records(spark, table_path(data_dir, TRANSACTION_LOG))
 
 
 def bank_balance_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
@@ -138,7 +139,7 @@ def bank_balance_job(spark: SparkSession, data_dir: str, on_error: str = QUARANT
 
 def bank_balance_records_job(spark: SparkSession, data_dir: str,
                              on_error: str = QUARANTINE) -> DataFrame:
-    return balance_records(bank_balance_job(spark, data_dir, on_error))
+    return published(balance_records(bank_balance_job(spark, data_dir, on_error)), "bank-balance-output")
 
 
 def bank_balance_changelog_job(spark: SparkSession, data_dir: str,
@@ -182,7 +183,8 @@ def amount_quantiles_job(spark: SparkSession, data_dir: str, on_error: str = QUA
 
 
 def distinct_accounts_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
-    return distinct_accounts(decode_transactions(transaction_log(spark, data_dir), on_error))
+    # Copies cannot change a distinct count, so they need no shuffle here.
+    return distinct_accounts(decode_transactions(transaction_log(spark, data_dir), on_error, collapse_copies=False))
 
 
 def fold_balances_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
@@ -192,7 +194,7 @@ def fold_balances_job(spark: SparkSession, data_dir: str, on_error: str = QUARAN
     tx = decode_transactions(transaction_log(spark, data_dir), on_error, wrap_amounts=True)
     tx = tx.where(F.col("key").isNotNull()).select(
         "key", "partition", "offset", "amount",
-        F.floor(F.unix_micros(F.col("time")) / F.lit(1000)).cast("bigint").alias("ms"))
+        F.unix_millis(F.col("time")).alias("ms"))
 
     def wrap(n: int) -> int:
         return (n + 2 ** 31) % 2 ** 32 - 2 ** 31
