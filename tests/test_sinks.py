@@ -32,7 +32,8 @@ def test_parquet_log_and_positions(spark, tmp_path):
     write_log(df, str(tmp_path / "log"))
     write_log(df, str(tmp_path / "log"))
     assert read_records(spark, str(tmp_path / "log")).count() == 4
-    save_positions(df, str(tmp_path / "pos"))
+    save_positions(spark, str(tmp_path / "pos"), {0: 0})
+    save_positions(spark, str(tmp_path / "pos"), {0: 1, 1: 2})
     assert load_positions(spark, str(tmp_path / "pos")) == {0: 1, 1: 2}
     assert load_positions(spark, str(tmp_path / "none")) is None
     assert kafka_sink_options("b:9092", "out")["kafka.acks"] == "all"

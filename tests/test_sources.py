@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from conftest import records
-from tidelog.sources.positions import partition_end_offsets, read_from_positions
+from tidelog.sources.positions import load_positions, partition_end_offsets, read_from_positions, read_incrementally
 from tidelog.sources.records import distinct_records, kafka_source_options, record_id
 
 
@@ -42,27 +42,33 @@ def test_from_kafka_decodes_binary_and_replaces_bad_utf8(spark):
     assert got == [("k", "café"), (None, "bad�")]
 
 
-def test_read_incrementally_resumes_after_saved_positions(spark, tmp_path):
-    from tidelog.sources.positions import read_incrementally
+def test_read_incrementally_resumes_after_committed_positions(spark, tmp_path):
     df = records(spark, [("k", str(i), i % 2) for i in range(6)])
     log, pos = str(tmp_path / "log"), str(tmp_path / "pos")
+    offsets = lambda read: sorted(r.offset for r in read.collect())
     df.where("offset < 3").write.parquet(log)
-    first = read_incrementally(spark.read.parquet(log), pos)
-    assert sorted(r.offset for r in first.collect()) == [0, 1, 2]
+    read, _ = read_incrementally(spark.read.parquet(log), pos)
+    assert offsets(read) == [0, 1, 2]
+    read, commit = read_incrementally(spark.read.parquet(log), pos)  # the run before failed to commit
+    assert offsets(read) == [0, 1, 2]
+    commit()
     df.where("offset >= 3").write.mode("append").parquet(log)
-    second = read_incrementally(spark.read.parquet(log), pos)
-    assert sorted(r.offset for r in second.collect()) == [3, 4, 5]
-    assert read_incrementally(spark.read.parquet(log), pos).count() == 0
+    read, commit = read_incrementally(spark.read.parquet(log), pos)
+    assert offsets(read) == [3, 4, 5]
+    commit()
+    assert load_positions(spark, pos) == {0: 5, 1: 6}
+    assert offsets(read_incrementally(spark.read.parquet(log), pos)[0]) == []
 
 
 def test_read_incrementally_from_latest(spark, tmp_path):
-    from tidelog.sources.positions import read_incrementally
     df = records(spark, [("k", str(i), i % 2) for i in range(6)])
     log, pos = str(tmp_path / "log"), str(tmp_path / "pos")
     df.where("offset < 4").write.parquet(log)
-    assert read_incrementally(spark.read.parquet(log), pos, "latest").count() == 0
+    read, commit = read_incrementally(spark.read.parquet(log), pos, "latest")
+    assert read.count() == 0
+    commit()
     df.where("offset >= 4").write.mode("append").parquet(log)
-    assert sorted(r.offset for r in read_incrementally(spark.read.parquet(log), pos).collect()) == [4, 5]
+    assert sorted(r.offset for r in read_incrementally(spark.read.parquet(log), pos)[0].collect()) == [4, 5]
 
 
 def test_absent_store_is_empty(spark, tmp_path):

@@ -42,7 +42,7 @@ def test_stream_changelog_lists_updates_per_batch(spark):
     root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
     src, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
     _stage(df, src, [(0, 1), (1, 2), (2, 3)])
-    run_until_caught_up(jobs.start_word_count(spark, src, ckpt, out))
+    run_until_caught_up(jobs.start_word_count(spark, src, ckpt, out, files_per_batch=1))
     log = batch_changelog(read_batches(spark, out, "word STRING, count BIGINT")).collect()
     assert [(r.batch_id, r.word, r["count"]) for r in sorted(log, key=lambda r: (r.batch_id, r.word))] == [
         (0, "a", 1), (1, "a", 2), (1, "b", 1), (2, "b", 2)]
@@ -78,9 +78,11 @@ def test_indexer_replay_after_crash(spark):
             raise RuntimeError("crash between write and commit")  # made up for the test
 
     try:
-        run_until_caught_up(jobs.start_indexer(spark, src, ckpt, store, metrics, write_batch=crash_once))
+        run_until_caught_up(jobs.start_indexer(spark, src, ckpt, store, metrics, write_batch=crash_once,
+                                              files_per_batch=1))
     except Exception:
-        run_until_caught_up(jobs.start_indexer(spark, src, ckpt, store, metrics, write_batch=crash_once))
+        run_until_caught_up(jobs.start_indexer(spark, src, ckpt, store, metrics, write_batch=crash_once,
+                                              files_per_batch=1))
     got = {r.id: r.doc for r in jobs.indexed_store(spark, None, store).collect()}
     assert got == {"a": '{"meta":{"id":"a"},"v":4}', "b": '{"meta":{"id":"b"},"v":5}'}
     assert sorted(r.received for r in jobs.index_metrics(spark, metrics).collect()) == [3, 3]
@@ -96,6 +98,17 @@ def test_bounded_copy_window_still_collapses_near_copies(spark):
     assert {r.word: r["count"] for r in jobs.word_count_snapshot(spark, out).collect()} == {"a": 1, "b": 2}
 
 
+def test_late_record_counts_and_copy_in_the_window_does_not(spark):
+    root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
+    src, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
+    df = records(spark, [(None, "first"), (None, "late")])
+    late = df.where("offset = 1").withColumn("timestamp", F.expr("timestamp - interval 5 hours"))
+    for arriving in (df.where("offset = 0"), late.union(df.where("offset = 0"))):
+        arriving.write.mode("append").parquet(src)
+        run_until_caught_up(jobs.start_word_count(spark, src, ckpt, out, copy_window="1 hour"))
+    assert {r.word: r["count"] for r in jobs.word_count_snapshot(spark, out).collect()} == {"first": 1, "late": 1}
+
+
 def test_stream_bulk_sender_skips_empty_and_sends_last_versions(spark):
     df = records(spark, [(None, '{"meta":{"id":"a"},"v":1}'), (None, '{"meta":{"id":"a"},"v":2}')])
     root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
@@ -111,8 +124,10 @@ def test_stream_bulk_sender_skips_empty_and_sends_last_versions(spark):
             fh.write(body)
         return [{"index": {"status": 200}} for _ in range(body.count("\n") // 2)]
 
-    writer = jobs.bulk_send_writer(sender, "wikimedia")
+    created = []
+    writer = jobs.bulk_send_writer(sender, "wikimedia", create_index=created.append)
     run_until_caught_up(jobs.start_indexer(spark, src, ckpt, None, None, write_batch=writer))
     import os
     bodies = [open(f"{sent_dir}/{f}").read() for f in os.listdir(sent_dir)]
     assert bodies == ['{"index":{"_index":"wikimedia","_id":"a"}}\n{"meta":{"id":"a"},"v":2}\n']
+    assert created == ["wikimedia"]

@@ -10,51 +10,10 @@ import argparse
 
 from tidelog.plans import bank_balance, favourite_color, indexing, keyed_tables, log_tools, word_count
 
-JOBS = {
-    "word_count": word_count.word_count_job,
-    "tokenize_lines": word_count.tokenize_lines_job,
-    "word_count_changelog": word_count.word_count_changelog_job,
-    "word_count_records": word_count.word_count_records_job,
-    "top_words": word_count.top_words_job,
-    "distinct_words_estimate": word_count.distinct_words_estimate_job,
-    "frequent_words_estimate": word_count.frequent_words_job,
-    "word_line_quarantine": word_count.word_line_quarantine_job,
-    "bank_balance": bank_balance.bank_balance_job,
-    "bank_balance_records": bank_balance.bank_balance_records_job,
-    "bank_balance_changelog": bank_balance.bank_balance_changelog_job,
-    "decode_transactions": bank_balance.decode_transactions_job,
-    "transaction_quarantine": bank_balance.transaction_quarantine_job,
-    "balance_fold_int32": bank_balance.balance_fold_int32_job,
-    "records_per_key": bank_balance.records_per_key_job,
-    "top_accounts_by_balance": bank_balance.top_accounts_job,
-    "transaction_amount_quantiles": bank_balance.amount_quantiles_job,
-    "distinct_accounts_estimate": bank_balance.distinct_accounts_job,
-    "favourite_color": favourite_color.favourite_color_job,
-    "favourite_color_records": favourite_color.favourite_color_records_job,
-    "favourite_color_compacted": favourite_color.favourite_color_compacted_job,
-    "favourite_color_changelog": favourite_color.favourite_color_changelog_job,
-    "vote_pairs": favourite_color.vote_pairs_job,
-    "vote_quarantine": favourite_color.vote_quarantine_job,
-    "distinct_voters_estimate": favourite_color.distinct_voters_job,
-    "latest_by_key": keyed_tables.latest_by_key_job,
-    "compact_log": keyed_tables.compact_log_job,
-    "color_log_counts": keyed_tables.color_log_counts_job,
-    "color_log_counts_changelog": keyed_tables.color_log_counts_changelog_job,
-    "index_change_records": indexing.index_change_records_job,
-    "index_by_coordinates": indexing.index_by_coordinates_job,
-    "change_record_ids": indexing.change_record_ids_job,
-    "feed_quarantine": indexing.feed_quarantine_job,
-    "bulk_index_requests": indexing.bulk_index_requests_job,
-    "index_run_totals": indexing.index_run_totals_job,
-    "get_documents": indexing.get_documents_job,
-    "delete_documents": indexing.delete_documents_job,
-    "feed_capture_records": indexing.feed_capture_records_job,
-    "index_change_feed": indexing.index_change_feed_job,
-    "scan_topic_records": log_tools.scan_topic_records_job,
-    "partition_end_offsets": log_tools.partition_end_offsets_job,
-    "read_from_positions": log_tools.read_from_positions_job,
-    "pipe_text_files": log_tools.pipe_text_files_job,
-}
+MODULES = (word_count, bank_balance, favourite_color, keyed_tables, indexing, log_tools)
+# Every function of these modules whose name ends in ``_job``, by the name before that.
+JOBS = {name.removesuffix("_job"): job for module in MODULES
+        for name, job in vars(module).items() if name.endswith("_job")}
 
 
 def main(argv: list[str] | None = None) -> None:

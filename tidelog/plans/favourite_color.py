@@ -28,6 +28,7 @@ from tidelog.operators.transforms import filter_values_in
 from tidelog.plans import table_path
 from tidelog.session import cut_lineage
 from tidelog.sources.records import TIME_ORDER, distinct_records, read_records
+from tidelog.sources.sinks import published
 
 VOTE_LOG = "color_votes"
 # The colours a vote may name, compared exactly (case-sensitive, untrimmed).
@@ -127,12 +128,12 @@ def favourite_color_job(spark: SparkSession, data_dir: str, on_error: str = QUAR
 
 def favourite_color_records_job(spark: SparkSession, data_dir: str,
                                 on_error: str = QUARANTINE) -> DataFrame:
-    return color_count_records(favourite_color_job(spark, data_dir, on_error))
+    return published(color_count_records(favourite_color_job(spark, data_dir, on_error)), "favourite-color-output")
 
 
 def favourite_color_compacted_job(spark: SparkSession, data_dir: str,
                                   on_error: str = QUARANTINE) -> DataFrame:
-    return current_colors(kept_votes(vote_log(spark, data_dir, dedupe=False), on_error))
+    return published(current_colors(kept_votes(vote_log(spark, data_dir, dedupe=False), on_error)), "favourite-color-compacted")
 
 
 def favourite_color_changelog_job(spark: SparkSession, data_dir: str,

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.payloads import change_event_id_columns, json_object_reason
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
-from tidelog.operators.documents import (bulk_index_lines, delete_documents, get_documents,
+from tidelog.operators.documents import (DOC_SCHEMA, bulk_index_lines, delete_documents, get_documents,
                                          latest_documents, requests_by_method, upsert_documents)
 from tidelog.plans import table_path
 from tidelog.sources.feed import capture_frames
+from tidelog.session import read_if_present
 from tidelog.sources.records import TIME_ORDER, distinct_records, read_records, record_id
+from tidelog.sources.sinks import published
 
 CHANGE_LOG = "change_records"
 DOC_STORE = "doc_index"
@@ -104,11 +106,13 @@ def change_log(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataF
 def document_store(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """The current store, or None when it does not exist yet (an absent store is empty
     and is created by the first write)."""
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(table_path(data_dir, DOC_STORE)).select("id", "doc")
-    except AnalysisException:
-        return None
+    store = read_if_present(spark, table_path(data_dir, DOC_STORE))
+    return None if store is None else store.select("id", "doc")
+
+
+def _store_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = document_store(spark, data_dir)
+    return spark.createDataFrame([], DOC_SCHEMA) if store is None else store
 
 
 def document_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +147,12 @@ def index_run_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = requests_by_method(document_requests(spark, data_dir), "GET")
-    return get_documents(document_store(spark, data_dir), lookups)
+    return get_documents(_store_or_empty(spark, data_dir), lookups)
 
 
 def delete_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     deletes = requests_by_method(document_requests(spark, data_dir), "DELETE")
-    return delete_documents(document_store(spark, data_dir), deletes)
+    return published(delete_documents(_store_or_empty(spark, data_dir), deletes), "document-store")
 
 
 def capture_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +160,7 @@ def capture_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_capture_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture_frames(capture_table(spark, data_dir))
+    return published(capture_frames(capture_table(spark, data_dir)), "recent-changes")
 
 
 def index_change_feed_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:

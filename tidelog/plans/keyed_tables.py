@@ -16,6 +16,7 @@ from tidelog.operators.tables import (compact_log, count_by_current_value,
                                       group_count_changelog, latest_by_key, regroup_deltas)
 from tidelog.plans import table_path
 from tidelog.sources.records import LOG_ORDER, distinct_records, read_records
+from tidelog.sources.sinks import published
 
 KEYED_LOG = "color_log"
 
@@ -40,7 +41,7 @@ def latest_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compact_log(keyed_log(spark, data_dir))
+    return published(compact_log(keyed_log(spark, data_dir)), "compacted")
 
 
 def color_log_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from tidelog.plans import table_path
 from tidelog.session import new_run_dir
 from tidelog.sources.positions import partition_end_offsets, read_incrementally
 from tidelog.sources.records import distinct_records, read_records, require_coordinates
-from tidelog.sources.text_files import complete_lines
+from tidelog.sources.sinks import published
+from tidelog.sources.text_files import complete_lines, lines_to_records, read_text_lines, write_text
 
 DEFAULT_START = {0: 100, 1: 200}
 
@@ -30,16 +31,23 @@ def read_from_positions_job(spark: SparkSession, data_dir: str,
                             table: str = "bank_transactions",
                             positions_path: str | None = None) -> DataFrame:
     """Read the log as a consumer that resumes from its saved positions, starting at
-    ``start`` (default ``{0: 100, 1: 200}``) when none are saved, and save the next
-    positions. Without ``positions_path`` a fresh consumer folder is used."""
+    ``start`` (default ``{0: 100, 1: 200}``) when none are saved. The records are copied to
+    a log of their own, and only then the next positions are saved. Without
+    ``positions_path`` a fresh consumer folder is used."""
     records = read_records(spark, table_path(data_dir, table))
     path = positions_path or f"{new_run_dir(spark, 'positions')}/{table}"
-    return read_incrementally(records, path, DEFAULT_START if start is None else start)
+    read, commit = read_incrementally(records, path, DEFAULT_START if start is None else start)
+    copied = published(read, "consumed")
+    commit()
+    return copied
 
 
 def pipe_text_files_job(spark: SparkSession, data_dir: str, table: str = "feed_captures") -> DataFrame:
-    """Complete lines of the captured text files, as they would come back out of the log."""
-    return complete_lines(spark.read.parquet(table_path(data_dir, table)))
+    """Complete lines of the captured text files, copied into a log and from there to text files."""
+    lines = complete_lines(spark.read.parquet(table_path(data_dir, table)))
+    folder = new_run_dir(spark, "text-files")
+    write_text(published(lines_to_records(lines, "text-lines"), "text-lines"), folder)
+    return read_text_lines(spark, folder)
 
 
 SCAN_TOPIC_RECORDS_SQL = r"""

@@ -22,6 +22,7 @@ from tidelog.operators.transforms import flat_map_values, select_key
 from tidelog.plans import table_path
 from tidelog.session import cut_lineage
 from tidelog.sources.records import TIME_ORDER, distinct_records, read_records
+from tidelog.sources.sinks import published
 
 WORD_LOG = "word_lines"
 
@@ -148,7 +149,7 @@ def word_count_changelog_job(spark: SparkSession, data_dir: str,
 
 def word_count_records_job(spark: SparkSession, data_dir: str,
                            on_error: str = QUARANTINE) -> DataFrame:
-    return count_records(word_count_job(spark, data_dir, on_error))
+    return published(count_records(word_count_job(spark, data_dir, on_error)), "word-count-output")
 
 
 def top_words_job(spark: SparkSession, data_dir: str, k: int = 100,
@@ -158,7 +159,8 @@ def top_words_job(spark: SparkSession, data_dir: str, k: int = 100,
 
 def distinct_words_estimate_job(spark: SparkSession, data_dir: str,
                                 on_error: str = QUARANTINE) -> DataFrame:
-    return distinct_words_estimate(words(word_log(spark, data_dir), on_error))
+    # Copies cannot change a distinct count, so they need no shuffle here.
+    return distinct_words_estimate(words(read_records(spark, table_path(data_dir, WORD_LOG)), on_error))
 
 
 def frequent_words_job(spark: SparkSession, data_dir: str, share: float = 0.001,

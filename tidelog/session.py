@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. UTC keeps timestamp text and epoch arithmetic stable;
 # AQE coalesces small shuffle partitions and splits skewed join partitions at runtime.
@@ -68,3 +69,15 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20,
     ``partition_bytes``, so each reducer's share fits in executor memory without
     spilling much. AQE merges partitions that turn out small."""
     return max(minimum, -(-int(input_bytes) // partition_bytes))
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet. Any other
+    failure to read is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.session import read_if_present
 from tidelog.sources.records import distinct_records
 
 
@@ -55,50 +58,39 @@ def read_from_positions(records: DataFrame, start: str | dict[int, int] = "earli
     raise ValueError(f"unknown start position {start!r}")
 
 
-def next_positions(read: DataFrame) -> DataFrame:
-    """The positions to save after a read: per partition, one past the last offset read."""
-    return read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-
-
-def save_positions(read: DataFrame, path: str) -> None:
-    """Save the next start positions of each partition (overwrites the folder)."""
-    next_positions(read).select("partition", "next_offset").write.mode("overwrite").parquet(path)
-
-
 def load_positions(spark: SparkSession, path: str) -> dict[int, int] | None:
-    """Positions saved by ``save_positions``; one small row per partition, or None."""
-    try:
-        rows = spark.read.parquet(path).collect()
-    except Exception:  # absent folder: nothing saved yet
+    """The positions committed last at ``path``, one small row per partition, or None."""
+    saved = read_if_present(spark, path)
+    if saved is None:
         return None
-    return {int(r["partition"]): int(r["next_offset"]) for r in rows}
+    last = saved.agg(F.max("version")).first()[0]
+    return {int(r["partition"]): int(r["next_offset"]) for r in saved.where(F.col("version") == last).collect()}
 
 
-def read_incrementally(records: DataFrame, positions_path: str,
-                       start: str | dict[int, int] = "earliest") -> DataFrame:
-    """Records after the positions the previous run saved, as a consumer group resumes.
+def save_positions(spark: SparkSession, path: str, positions: dict[int, int]) -> None:
+    """Add ``positions`` as the newest version; earlier versions stay as they are, so a
+    failed save loses nothing."""
+    saved = read_if_present(spark, path)
+    version = 0 if saved is None else saved.agg(F.max("version")).first()[0] + 1
+    rows = [(int(p), int(o)) for p, o in sorted(positions.items())]
+    (spark.createDataFrame(rows, "partition INT, next_offset BIGINT")
+     .coalesce(1).write.mode("errorifexists").parquet(f"{path}/version={version}"))
 
-    On the first run (nothing saved) reading begins at ``start``; ``"latest"`` then
-    returns nothing and only remembers where the log ends. The next positions (one
-    small row per partition) are saved before returning, so the following run continues
-    there. The returned records are those this run read.
+
+def read_incrementally(records: DataFrame, positions_path: str, start: str | dict[int, int] = "earliest"
+                       ) -> tuple[DataFrame, Callable[[], None]]:
+    """Records after the positions the previous run committed, as a consumer group resumes,
+    and a function that commits the next positions.
+
+    Commit after the records are used: a run that fails before reads them again. On the
+    first run reading begins at ``start``; ``"latest"`` then returns nothing, and its commit
+    remembers where the log ended. Records that arrive after this call are left to the next run.
     """
     spark = records.sparkSession
     saved = load_positions(spark, positions_path)
-    if saved is None and start == "latest":
-        ends = {int(r["partition"]): int(r["last_offset"])
-                for r in partition_end_offsets(records).collect()}
-        _save(spark, positions_path, {p: last + 1 for p, last in ends.items()})
-        return distinct_records(records.where(F.lit(False)))
+    ends = {int(r["partition"]): int(r["last_offset"]) + 1 for r in partition_end_offsets(records).collect()}
     read = read_from_positions(records, saved if saved is not None else start)
-    nxt = dict(saved or {})
-    for r in next_positions(read).collect():
-        nxt[int(r["partition"])] = int(r["next_offset"])
-    _save(spark, positions_path, nxt)
-    return read
-
-
-def _save(spark: SparkSession, path: str, positions: dict[int, int]) -> None:
-    rows = [(int(p), int(o)) for p, o in sorted(positions.items())]
-    (spark.createDataFrame(rows, "partition INT, next_offset BIGINT")
-     .coalesce(1).write.mode("overwrite").parquet(path))
+    before_end = ~F.col("partition").isin(list(ends))
+    for part, end in ends.items():
+        before_end = before_end | ((F.col("partition") == part) & (F.col("offset") < end))
+    return read.where(before_end), lambda: save_positions(spark, positions_path, {**(saved or {}), **ends})

@@ -50,22 +50,6 @@ def conform_records(df: DataFrame) -> DataFrame:
     )
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy decoding every core when the scan has fewer splits than cores.
-
-    A log exported as a few large unsplittable files scans in a few tasks; decoding
-    JSON there would run on a few threads. When the scan has fewer partitions than the
-    cluster's default parallelism, rows are spread round-robin first. A large export
-    already scans in many tasks and is left alone, so no shuffle is added at scale.
-    Round-robin, not by key or coordinates: one record copied a great many times must
-    not land in one task before the map-side collapse of copies.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def require_coordinates(df: DataFrame) -> DataFrame:
     """Fail the job on a row that has no topic, partition or offset."""
     missing = F.col("topic").isNull() | F.col("partition").isNull() | F.col("offset").isNull()
@@ -76,9 +60,9 @@ def require_coordinates(df: DataFrame) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies of a record are identical, so any copy is kept. Planned as a hash
-    aggregate on the coordinates: copies are dropped map-side first and the shuffle
-    spreads evenly because offsets are unique per partition, whatever the key skew.
+    Copies of a record are identical, so any copy is kept. Copies are dropped map-side
+    first, and the shuffle spreads evenly because offsets are unique per partition,
+    whatever the key skew.
     """
     return df.dropDuplicates(COORDINATES)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.wire import long_to_bytes
+from tidelog.session import new_run_dir
 
 
 def keyed_json_records(df: DataFrame, key: Column, fields: dict[str, Column],
@@ -27,6 +28,13 @@ def write_log(records: DataFrame, path: str) -> None:
     records.write.mode("append").parquet(path)
 
 
+def published(records: DataFrame, name: str) -> DataFrame:
+    """Append records to a new log folder and return them as a reader of that log sees them."""
+    path = new_run_dir(records.sparkSession, name)
+    write_log(records, path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
+
+
 def kafka_sink_options(bootstrap_servers: str, topic: str, **extra: str) -> dict[str, str]:
     """Options for ``write/writeStream.format("kafka")``: durable, idempotent producer
     settings and batching; ``key`` and ``value`` columns are sent as they are."""

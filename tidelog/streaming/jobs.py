@@ -47,20 +47,20 @@ def collapse_copies(records: DataFrame, copy_window: str | None = None) -> DataF
     """Drop repeated copies of a record on a stream.
 
     By default every coordinate ever seen is kept in state, which is exact but grows
-    with the log. When copies are known to arrive within ``copy_window`` of record time
-    (for example ``"2 hours"``), state older than that is evicted
-    (``dropDuplicatesWithinWatermark``) and stays bounded.
+    with the log. When copies are known to arrive within ``copy_window`` of each other (for
+    example ``"2 hours"``), older state is evicted and stays bounded. The window runs on
+    arrival time, so a record with a late timestamp is never dropped.
     """
     if copy_window:
-        return (records.withWatermark("timestamp", copy_window)
-                .dropDuplicatesWithinWatermark(COORDINATES))
+        arrived = records.withColumn("__arrived", F.current_timestamp()).withWatermark("__arrived", copy_window)
+        return arrived.dropDuplicatesWithinWatermark(COORDINATES).drop("__arrived")
     return records.dropDuplicates(COORDINATES)
 
 
 # ---- word count --------------------------------------------------------------------
 
 def start_word_count(spark: SparkSession, source: str, checkpoint: str, out: str,
-                     on_error: str = "fail", files_per_batch: int | None = 1,
+                     on_error: str = "fail", files_per_batch: int | None = None,
                      available_now: bool = True, copy_window: str | None = None,
                      write_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Running word counts; every batch writes the new total of each word it touched."""
@@ -76,7 +76,7 @@ def word_count_snapshot(spark: SparkSession, out: str) -> DataFrame:
 # ---- bank balance ------------------------------------------------------------------
 
 def start_bank_balance(spark: SparkSession, source: str, checkpoint: str, out: str,
-                       on_error: str = "fail", files_per_batch: int | None = 1,
+                       on_error: str = "fail", files_per_batch: int | None = None,
                        available_now: bool = True, copy_window: str | None = None,
                        write_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Running balances; every batch writes the absolute balance of each account it touched."""
@@ -95,7 +95,7 @@ def bank_balance_snapshot(spark: SparkSession, out: str) -> DataFrame:
 # ---- latest value per key ----------------------------------------------------------
 
 def start_latest_by_key(spark: SparkSession, source: str, checkpoint: str, out: str,
-                        files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Latest value per key; every batch writes the keys it changed, deletions as null."""
     records = _source(spark, source, files_per_batch)
     latest = latest_by_key(records, LOG_ORDER, keep_deletes=True)
@@ -110,7 +110,7 @@ def latest_by_key_snapshot(spark: SparkSession, out: str) -> DataFrame:
 # ---- counts per current value ------------------------------------------------------
 
 def start_value_counts(spark: SparkSession, source: str, checkpoint: str, out: str,
-                       files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keys per current value of a keyed log with deletions, retracting old values."""
     records = _source(spark, source, files_per_batch)
     counts = group_counts(regroup_stream(records, "key", "value", LOG_ORDER))
@@ -124,7 +124,7 @@ def value_counts_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 def start_favourite_color(spark: SparkSession, source: str, checkpoint: str, out: str,
                           on_error: str = "fail", allowed: list[str] | None = None,
-                          files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Users per current colour; a new vote retracts the user's old colour."""
     records = _source(spark, source, files_per_batch)
     kept = kept_votes(records, on_error, allowed or ALLOWED_COLORS)
@@ -146,9 +146,10 @@ def index_batch_writer(store: str, metrics: str, on_error: str = "fail"
     ``store/../quarantine``, and ``metrics/batch_id=N`` records what the batch received
     and wrote. Empty batches write nothing."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
-        batch = batch.persist()
         checked = checked_events(batch).select("id", "value", "reason", *TIME_ORDER)
         good = good_records(checked, on_error)
         docs = (good.groupBy("id").agg(F.max_by(F.col("value"), F.struct(*TIME_ORDER)).alias("doc")))
@@ -166,7 +167,7 @@ def index_batch_writer(store: str, metrics: str, on_error: str = "fail"
 
 
 def start_indexer(spark: SparkSession, source: str, checkpoint: str, store: str, metrics: str,
-                  on_error: str = "fail", files_per_batch: int | None = 1,
+                  on_error: str = "fail", files_per_batch: int | None = None,
                   write_batch: Callable[[DataFrame, int], None] | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Index a change-event log stream by ``meta.id`` into a batch-folder store."""
@@ -198,17 +199,24 @@ def index_metrics(spark: SparkSession, metrics: str) -> DataFrame:
 
 
 def bulk_send_writer(sender: Callable[[str], list[dict]], index: str, on_error: str = "fail",
-                     max_bytes: int = 5 << 20, max_docs: int = 1000
+                     max_bytes: int = 5 << 20, max_docs: int = 1000,
+                     create_index: Callable[[str], None] | None = None
                      ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body that sends each batch's last document per id to a search
     index in size-capped bulk requests. Empty batches send nothing. A rejected item
     fails the batch, so its input positions are not committed and it is retried;
-    replaying it rewrites the same documents."""
+    replaying it rewrites the same documents. ``create_index(index)`` is called before the
+    first request and creates the index if it is absent."""
     from tidelog.operators.documents import bulk_index_lines, send_bulk
 
+    waiting = [create_index] if create_index else []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        if waiting:
+            waiting[0](index)
+            waiting.clear()
         good = good_records(checked_events(batch), on_error)
         docs = good.groupBy("id").agg(F.max_by(F.col("value"), F.struct(*TIME_ORDER)).alias("doc"))
         send_bulk(bulk_index_lines(docs, index), sender, max_bytes, max_docs)
@@ -218,7 +226,7 @@ def bulk_send_writer(sender: Callable[[str], list[dict]], index: str, on_error:
 # ---- capture files and text files -------------------------------------------------
 
 def start_feed_capture(spark: SparkSession, folder: str, checkpoint: str, out: str,
-                       files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Capture files arriving in ``folder`` to change-event records, each file read whole
     exactly once (the file sink's own log makes the output exactly-once too)."""
     configure(spark)
@@ -227,7 +235,7 @@ def start_feed_capture(spark: SparkSession, folder: str, checkpoint: str, out: s
 
 
 def start_text_to_log(spark: SparkSession, folder: str, checkpoint: str, log: str,
-                      topic: str = "text-lines", files_per_batch: int | None = 1,
+                      topic: str = "text-lines", files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Complete lines of text files arriving in ``folder`` appended to a record log
     (Parquet), one unkeyed record per line, each file read once across restarts."""

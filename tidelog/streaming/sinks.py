@@ -14,23 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelog.session import read_if_present
+
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that overwrites ``path/batch_id=N`` with batch N.
     Empty batches write nothing."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch = batch.persist()  # else the test for rows and the write each compute the batch
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed batch folders of a sink, with their ``batch_id``."""
-    try:
-        return spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], schema + ", batch_id BIGINT")
+    schema += ", batch_id BIGINT"
+    batches = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if batches is None else batches
 
 
 def latest_snapshot(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
