@@ -18,16 +18,9 @@ from tidelog.session import read_if_present
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that overwrites ``path/batch_id=N`` with batch N.
-    Empty batches write nothing."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # else the test for rows and the write each compute the batch
-        try:
-            if not batch.isEmpty():
-                batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-    return write
+    """A ``foreachBatch`` function that overwrites ``path/batch_id=N`` with batch N. The
+    batch is computed once; an empty one leaves a table without rows."""
+    return lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
