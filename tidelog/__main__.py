@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import argparse
 
-from tidelog.plans import bank_balance, favourite_color, indexing, keyed_tables, log_tools, word_count
+from tidelog.plans import (account_reports, bank_balance, change_reports, favourite_color, indexing, keyed_tables,
+                           log_tools, search, word_count)
 
-MODULES = (word_count, bank_balance, favourite_color, keyed_tables, indexing, log_tools)
+MODULES = (word_count, bank_balance, account_reports, favourite_color, keyed_tables, indexing, change_reports,
+           search, log_tools)
 # Every function of these modules whose name ends in ``_job``, by the name before that.
 JOBS = {name.removesuffix("_job"): job for module in MODULES
         for name, job in vars(module).items() if name.endswith("_job")}

@@ -21,6 +21,9 @@ INT_MIN = -2147483648
 INT_MAX = 2147483647
 TWO_32 = 4294967296
 
+# Seconds since 1970 of the years 1 to 9999.
+TIMESTAMP_SECONDS = (-62135596800, 253402300799)
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -176,6 +179,30 @@ def change_event_id_columns(value: Column) -> dict[str, Column]:
     return {"id": F.coalesce(written, F.try_variant_get(idv, "$", "string")), "reason": reason}
 
 
+def change_event_activity(value: Column) -> dict[str, Column]:
+    """What a change event tells about its wiki: ``wiki``, ``hour`` (start of its UTC hour),
+    ``bot``, ``user`` and ``growth`` (characters added). A field that is missing or of another
+    type is null; a missing length adds nothing to ``growth``, so a new page grows by its size.
+    """
+    v = _parsed(value)
+
+    def typed(path: str, kind: str) -> Column:
+        return F.when(_vtype(_field(v, path)) == kind, F.try_variant_get(v, path, kind))
+
+    def number(path: str) -> Column:
+        found = _vtype(_field(v, path))
+        return F.when(found.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | found.startswith("DECIMAL"),
+                      F.try_variant_get(v, path, "decimal(38,6)"))
+
+    seconds = F.floor(number("$[0].timestamp") / 3600) * 3600
+    size = lambda path: F.coalesce(number(path), F.lit(0)).try_cast("bigint")
+    return {"wiki": typed("$[0].wiki", "STRING"),
+            "hour": F.when(seconds.between(*TIMESTAMP_SECONDS), F.timestamp_seconds(seconds.cast("bigint"))),
+            "bot": typed("$[0].bot", "BOOLEAN"),
+            "user": typed("$[0].user", "STRING"),
+            "growth": size("$[0].length.new") - size("$[0].length.old")}
+
+
 def json_object_reason(value: Column) -> Column:
     """Null when ``value`` is a JSON object without repeated fields, else the fault."""
     return first_fault([(value.isNull(), "null value"),

@@ -15,6 +15,11 @@ def parse_instant_z(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_Z), F.try_to_timestamp(text))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(ts) / 86_400_000).cast("int"))
+
+
 def format_utc(ts: Column, pattern: str) -> Column:
     """Render an instant with a datetime pattern in UTC, whatever the session time zone
     (``date_format`` would use the session's zone)."""

@@ -110,7 +110,8 @@ def document_store(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return None if store is None else store.select("id", "doc")
 
 
-def _store_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current store; an absent one is empty."""
     store = document_store(spark, data_dir)
     return spark.createDataFrame([], DOC_SCHEMA) if store is None else store
 
@@ -147,12 +148,12 @@ def index_run_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = requests_by_method(document_requests(spark, data_dir), "GET")
-    return get_documents(_store_or_empty(spark, data_dir), lookups)
+    return get_documents(stored_documents(spark, data_dir), lookups)
 
 
 def delete_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     deletes = requests_by_method(document_requests(spark, data_dir), "DELETE")
-    return published(delete_documents(_store_or_empty(spark, data_dir), deletes), "document-store")
+    return published(delete_documents(stored_documents(spark, data_dir), deletes), "document-store")
 
 
 def capture_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import word_tokens
+from tidelog.functions.times import utc_day
 from tidelog.functions.wire import long_to_bytes
 from tidelog.operators.aggregates import count_by_key
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
@@ -101,6 +102,21 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "count")
 
 
+def trending_words(tokens: DataFrame, k: int = 10) -> DataFrame:
+    """Each UTC day's ``k`` words whose count rose most over the day before:
+    ``(day, rank, word, count, rise)``, ties broken by word.
+
+    A word has one row per day when its days are compared, and every task keeps its own best
+    ``k`` words of a day before they are ranked.
+    """
+    daily = tokens.groupBy(utc_day(F.col("timestamp")).alias("day"), "word").agg(F.count("*").alias("count"))
+    days = Window.partitionBy("word").orderBy("day")
+    before = F.when(F.lag("day").over(days) == F.date_sub("day", 1), F.lag("count").over(days))
+    risen = daily.withColumn("rise", F.col("count") - F.coalesce(before, F.lit(0))).where(F.col("rise") > 0)
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "word"))
+    return risen.withColumn("rank", rank).where(F.col("rank") <= k).select("day", "rank", "word", "count", "rise")
+
+
 def distinct_words_estimate(tokens: DataFrame) -> DataFrame:
     """One row: the estimated number of distinct words (HyperLogLog++, 1% rsd)."""
     return distinct_estimate(tokens, F.col("word"), "distinct_words")
@@ -157,6 +173,11 @@ def top_words_job(spark: SparkSession, data_dir: str, k: int = 100,
     return top_words(word_count_job(spark, data_dir, on_error), k)
 
 
+def trending_words_job(spark: SparkSession, data_dir: str, k: int = 10, on_error: str = QUARANTINE) -> DataFrame:
+    lines = distinct_records(read_records(spark, table_path(data_dir, WORD_LOG)))
+    return trending_words(tokenize(lines, on_error), k)
+
+
 def distinct_words_estimate_job(spark: SparkSession, data_dir: str,
                                 on_error: str = QUARANTINE) -> DataFrame:
     # Copies cannot change a distinct count, so they need no shuffle here.
