@@ -114,7 +114,14 @@ def low_32_bits(x: Column) -> Column:
     return F.when(m >= F.lit(2 ** 31), m - F.lit(TWO_32)).otherwise(m).cast("int")
 
 
-def transaction_columns(value: Column, wrap_amounts: bool = False) -> dict[str, Column]:
+def transaction_fields(value: Column) -> dict[str, Column]:
+    """The parsed parts of a JSON transaction that ``transaction_columns`` reads."""
+    v = _parsed(value)
+    return {"one_value": _is_one_value(v), "amount": _field(v, "$[0].amount"), "time": _field(v, "$[0].time")}
+
+
+def transaction_columns(value: Column, wrap_amounts: bool = False,
+                        fields: dict[str, Column] | None = None) -> dict[str, Column]:
     """Decode a JSON transaction ``{"name", "amount", "time"}``.
 
     Returns ``amount`` (INT), ``time`` (TIMESTAMP, truncated to microseconds) and
@@ -122,16 +129,16 @@ def transaction_columns(value: Column, wrap_amounts: bool = False) -> dict[str,
     JSON object (malformed text and repeated fields included), lacks ``amount`` or
     ``time``, has a time that is not an ISO-8601 instant ending in Z, or, unless
     ``wrap_amounts``, has an amount outside the 32-bit range. With ``wrap_amounts``
-    amounts keep their low 32 bits instead.
+    amounts keep their low 32 bits instead. ``fields`` names columns that already hold the
+    ``transaction_fields``: conditional branches then read them instead of parsing again.
     """
-    v = _parsed(value)
-    a = _field(v, "$[0].amount")
-    t = _field(v, "$[0].time")
+    fields = fields or transaction_fields(value)
+    a, t = fields["amount"], fields["time"]
     exact = exact_amount(a)
     time = parse_instant_z(F.try_variant_get(t, "$", "string"))
     in_range = exact.between(INT_MIN, INT_MAX)
     checks = [(value.isNull(), "null value"),
-              (~F.coalesce(_is_one_value(v), F.lit(False)), "invalid JSON"),
+              (~F.coalesce(fields["one_value"], F.lit(False)), "invalid JSON"),
               (~_is_object(value), "not a JSON object"),
               (a.isNull(), "missing amount"),
               (t.isNull(), "missing time"),

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.payloads import transaction_columns
+from tidelog.functions.payloads import transaction_columns, transaction_fields
 from tidelog.functions.times import millis_to_iso
 from tidelog.operators.aggregates import balance_aggregates, format_balances, wrapped_balances
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
@@ -35,8 +35,10 @@ TRANSACTION_LOG = "bank_transactions"
 
 def checked_transactions(records: DataFrame, wrap_amounts: bool = False) -> DataFrame:
     """Records with decoded ``amount`` and ``time`` and a ``reason`` for bad ones."""
-    cols = transaction_columns(F.col("value"), wrap_amounts)
-    return records.select("key", "value", "topic", "partition", "offset", "timestamp",
+    fields = transaction_fields(F.col("value"))
+    parsed = records.select("*", *[c.alias(f"__{n}") for n, c in fields.items()])
+    cols = transaction_columns(F.col("value"), wrap_amounts, {n: F.col(f"__{n}") for n in fields})
+    return parsed.select("key", "value", "topic", "partition", "offset", "timestamp",
                           *[c.alias(n) for n, c in cols.items()])
 
 
