@@ -2,10 +2,10 @@
 
 Two models share one pass over the words. The unigram model smooths the counts of all words.
 The neural model is log-bilinear: the word before predicts a vector, and a word's score is the
-product with its own vector plus a bias. It is trained by noise-contrastive estimation on the
-word pairs of the whole corpus, and its scores are normalised over its vocabulary: the most
-frequent words, the end of a text, and one class for all other words, which share the
-probability of their class by their counts.
+product with its own vector plus a bias. It is trained by noise-contrastive estimation on all
+word pairs of the corpus, and its scores are normalised over its vocabulary: every word that
+occurs ``LEAST_COUNT`` times, the end of a text, and one class for the rarer words, which share
+the probability of their class by their counts.
 """
 
 from __future__ import annotations
@@ -25,10 +25,15 @@ from tidelog.session import cut_lineage
 
 #: The token that ends a text; no word is empty.
 END = ""
-#: Words of the neural vocabulary; frequent words that every worker knows; their longest length.
-VOCABULARY, FREQUENT, LONGEST = 511, 200_000, 100
-#: Of the neural model: vector length, steps, pairs in a step, noise words for each, step size.
-DIMENSIONS, STEPS, PAIRS, NOISE, RATE = 24, 400, 4_096, 12, 0.05
+#: Count from which a word has vectors; frequent words that every worker knows; their longest length.
+LEAST_COUNT, FREQUENT, LONGEST = 10, 200_000, 100
+#: Of the neural model: vector length, pairs in a step, noise words for them, step size.
+DIMENSIONS, PAIRS, NOISE, RATE = 24, 4_096, 128, 0.05
+#: Times that tasks learn and are combined; tokens for a task; pairs that are learnt at least, by
+#: repetition if the corpus has fewer.
+ROUNDS, TASK_TOKENS, LEAST_PAIRS = 2, 4_000_000, 1_600_000
+#: Classes whose vectors are handled at once; classes added up one by one; pairs scored at once.
+BLOCK, SUMMED, STEP = 2_048, 4_096, 1 << 16
 #: Added to every count, so that unseen words have a probability.
 SMOOTHING = 0.5
 
@@ -58,58 +63,141 @@ def _with_ends(classes: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.nd
     return tokens, np.concatenate([[end], tokens[:-1]])
 
 
-def pair_counts(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """How often each class follows each other one, over all texts: a matrix [before, after]."""
-    size, end = len(vocabulary) + 1, vocabulary.to_pylist().index(END)
+class Vectors(NamedTuple):
+    """Of every class: its vector as the word before and as the word that follows, and its bias."""
+
+    before: np.ndarray
+    after: np.ndarray
+    bias: np.ndarray
+
+
+def first_vectors(noise: np.ndarray, seed: int = 3) -> Vectors:
+    """Small random vectors and log frequencies as biases: nearly the unigram model."""
+    random = np.random.default_rng(seed)
+    start = lambda: random.normal(0, 0.1, (len(noise), DIMENSIONS)).astype(np.float32)
+    return Vectors(start(), start(), np.log(noise).astype(np.float32))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, dtype=np.int64)
-        for batch in slices(batches):
-            codes, starts, distinct = split_words(pc.ascii_lower(text_column(batch)))
-            tokens, before = _with_ends(_classes(distinct, vocabulary)[codes], starts, end)
-            total += np.bincount(before.astype(np.int64) * size + tokens, minlength=size * size)
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "count"])
 
-    found = (docs.select("text").mapInArrow(count, "pair long, count long")
-             .groupBy("pair").agg(F.sum("count").alias("count")).toPandas())  # at most size * size rows
-    matrix = np.zeros(size * size)
-    matrix[found["pair"]] = found["count"]
-    return matrix.reshape(size, size)
+def _step(parameter: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
+    """One adaptive step of the parameters in ``rows``, whose gradients add up where a row repeats."""
+    order = np.argsort(rows, kind="stable")
+    used, starts = np.unique(rows[order], return_index=True)
+    total = np.add.reduceat(gradients[order], starts, axis=0)
+    squares[used] += total ** 2
+    parameter[used] -= RATE * total / np.sqrt(squares[used])
 
 
-def train_pairs(pairs: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Normalised natural log probabilities [before, after] of a log-bilinear model of pair counts.
+def learn_pairs(vectors: Vectors, squares: Vectors, noise: np.ndarray, before: np.ndarray, after: np.ndarray,
+                random: np.random.Generator) -> None:
+    """Noise-contrastive estimation over all pairs (``before``, ``after``) once, in random order.
 
-    Noise-contrastive estimation teaches it to tell words that follow a word from words drawn
-    by frequency. The biases start at the log frequencies, so untrained vectors already give
-    the unigram model.
+    It teaches the vectors to tell words that follow a word from words drawn by frequency; the
+    pairs of a step share the drawn words.
     """
-    size, random = len(pairs), np.random.default_rng(seed)
-    noise = (pairs.sum(axis=0) + SMOOTHING) / (pairs.sum() + SMOOTHING * size)
-    before, after, bias = (random.normal(0, 0.01, (size, DIMENSIONS)), random.normal(0, 0.01, (size, DIMENSIONS)),
-                           np.log(noise))
-    squares = [np.full_like(p, 1e-6) for p in (before, after, bias)]
-    chance, shares = np.cumsum(pairs.ravel()), np.cumsum(noise)
-    for _ in range(STEPS if chance[-1] else 0):
-        drawn = np.searchsorted(chance, random.random(PAIRS) * chance[-1], side="right")
-        context, word = np.divmod(np.minimum(drawn, size * size - 1), size)
-        others = np.minimum(np.searchsorted(shares, random.random((PAIRS, NOISE)) * shares[-1], side="right"), size - 1)
-        words = np.column_stack([word, others])
-        scores = np.einsum("pd,pwd->pw", before[context], after[words]) + bias[words]
-        wrong = 1 / (1 + np.exp(np.log(NOISE * noise[words]) - scores))
-        wrong[:, 0] -= 1
-        wrong /= PAIRS
-        gradients = [np.zeros_like(p) for p in (before, after, bias)]
-        np.add.at(gradients[0], context, np.einsum("pw,pwd->pd", wrong, after[words]))
-        by_pair = np.bincount((context[:, None] * size + words).ravel(), wrong.ravel(), size * size).reshape(size, size)
-        gradients[1], gradients[2] = by_pair.T @ before, by_pair.sum(axis=0)
-        for parameter, gradient, square in zip((before, after, bias), gradients, squares):
-            square += gradient ** 2
-            parameter -= RATE * gradient / np.sqrt(square)
-    scores = before @ after.T + bias
+    order, shares = random.permutation(len(before)), np.cumsum(noise)
+    log_noise = np.log(NOISE * noise).astype(np.float32)
+    for start in range(0, len(order), PAIRS):
+        some = order[start:start + PAIRS]
+        context, word = before[some], after[some]
+        drawn = np.minimum(np.searchsorted(shares, random.random(NOISE) * shares[-1], side="right"), len(noise) - 1)
+        contexts, words, others = vectors.before[context], vectors.after[word], vectors.after[drawn]
+        right = np.einsum("pd,pd->p", contexts, words) + vectors.bias[word] - log_noise[word]
+        wrong = contexts @ others.T + (vectors.bias[drawn] - log_noise[drawn])
+        right = -1 / (1 + np.exp(np.clip(right, -60, 60))) / PAIRS
+        wrong = 1 / (1 + np.exp(-np.clip(wrong, -60, 60))) / PAIRS
+        rows = np.concatenate([word, drawn])
+        _step(vectors.before, squares.before, context, right[:, None] * words + wrong @ others)
+        _step(vectors.after, squares.after, rows, np.concatenate([right[:, None] * contexts, wrong.T @ contexts]))
+        _step(vectors.bias, squares.bias, rows, np.concatenate([right, wrong.sum(axis=0)]))
+
+
+def log_sums(vectors: Vectors, noise: np.ndarray, contexts: slice) -> np.ndarray:
+    """Log of the sum of all classes' exponential scores after each context.
+
+    The ``SUMMED`` most frequent classes are added up one by one. The sum over the others is
+    estimated from as many of them, taken at even steps of their cumulated frequency.
+    """
+    rest = np.cumsum(noise[SUMMED:])
+    if len(rest) <= SUMMED:
+        taken, weights = np.arange(len(noise)), np.zeros(len(noise))
+    else:
+        steps = (np.arange(SUMMED) + 0.5) / SUMMED * rest[-1]
+        taken = np.concatenate([np.arange(SUMMED), SUMMED + np.searchsorted(rest, steps)])
+        weights = np.concatenate([np.zeros(SUMMED), np.log(rest[-1] / SUMMED / noise[taken[SUMMED:]])])
+    scores = vectors.before[contexts] @ vectors.after[taken].T + (vectors.bias[taken] + weights).astype(np.float32)
     top = scores.max(axis=1, keepdims=True)
-    return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+    return top[:, 0] + np.log(np.exp(scores - top).sum(axis=1))
+
+
+def train_vectors(docs: DataFrame, vocabulary: pa.Array, noise: np.ndarray, tokens: int) -> tuple[Vectors, np.ndarray]:
+    """Vectors learnt from all word pairs of ``docs``, and the log sums of their scores.
+
+    In each round every task goes through the pairs of its texts, starting from the same
+    vectors. What it changed is averaged, by how often its texts have the word.
+    """
+    context, vectors = docs.sparkSession.sparkContext, first_vectors(noise)
+    classes, passes = len(noise), -(-LEAST_PAIRS // (ROUNDS * max(1, tokens)))
+    known = context.broadcast((vocabulary, noise))
+    # Tasks with few texts would each change little.
+    texts = docs.select("text").coalesce(-(-tokens // TASK_TOKENS) or 1)
+
+    def learn(shared, turn: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (vocabulary, noise), start = known.value, shared.value
+            vectors, squares = Vectors(*map(np.copy, start)), Vectors(*(np.full_like(p, 1e-6) for p in start))
+            random, seen = np.random.default_rng([turn, TaskContext.get().partitionId()]), np.zeros(classes, np.int64)
+            for batch in slices(batches):
+                codes, starts, distinct = split_words(pc.ascii_lower(text_column(batch)))
+                after, before = _with_ends(_classes(distinct, vocabulary)[codes], starts, 0)
+                seen += np.bincount(after, minlength=classes)
+                for _ in range(passes):
+                    learn_pairs(vectors, squares, noise, before, after, random)
+            for block in range(0, classes, BLOCK):
+                rows = block + np.flatnonzero(seen[block:block + BLOCK])
+                if len(rows):
+                    change = np.column_stack([p[rows] - q[rows] for p, q in zip(vectors, start)]).astype(np.float16)
+                    yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([x.tobytes()], pa.binary()) for x in (
+                        rows, seen[rows], change))], ["block", "rows", "seen", "change"])
+        return run
+
+    def combine(parts: pa.Table) -> pa.Table:
+        block, total, weight = parts["block"][0].as_py(), np.zeros((BLOCK, 2 * DIMENSIONS + 1)), np.zeros((BLOCK, 1))
+        for part in parts.select(["rows", "seen", "change"]).to_pylist():
+            rows, seen = (np.frombuffer(part[c], np.int64) for c in ("rows", "seen"))
+            total[rows - block] += seen[:, None] * np.frombuffer(part["change"], np.float16).reshape(len(rows), -1)
+            weight[rows - block] += seen[:, None]
+        change = (total / np.maximum(1, weight)).astype(np.float32)
+        return pa.table({"block": [block], "change": pa.array([change.tobytes()], pa.binary())})
+
+    for turn in range(ROUNDS if tokens else 0):
+        shared = context.broadcast(vectors)
+        changes = (texts.mapInArrow(learn(shared, turn), "block long, rows binary, seen binary, change binary")
+                   .groupBy("block").applyInArrow(combine, "block long, change binary").toArrow())
+        for row in changes.to_pylist():
+            some = slice(row["block"], row["block"] + BLOCK)
+            change = np.frombuffer(row["change"], np.float32).reshape(BLOCK, -1)[:len(noise[some])]
+            for parameter, part in zip(vectors, (change[:, :DIMENSIONS], change[:, DIMENSIONS:-1], change[:, -1])):
+                parameter[some] += part
+        shared.unpersist()
+    shared = context.broadcast(vectors)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column("id").to_pylist():
+                found = log_sums(shared.value, known.value[1], slice(block, block + BLOCK))
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([found.tolist()])], ["block", "sums"])
+
+    found = docs.sparkSession.range(0, classes, BLOCK).mapInArrow(add_up, "block long, sums array<double>").toArrow()
+    return vectors, np.concatenate([row["sums"] for row in sorted(found.to_pylist(), key=lambda row: row["block"])])
+
+
+def pair_scores(vectors: Vectors, log_sum: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Natural log probability of every class ``after`` given the one before it."""
+    out = np.empty(len(before))
+    for start in range(0, len(out), STEP):  # the vectors of all pairs at once would be large
+        b, a = before[start:start + STEP], after[start:start + STEP]
+        out[start:start + STEP] = np.einsum("pd,pd->p", vectors.before[b], vectors.after[a]) + vectors.bias[a] - log_sum[b]
+    return out
 
 
 class Totals(NamedTuple):
@@ -133,25 +221,27 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     """
     training = docs.where(learns).select("text")
     counts = cut_lineage(word_counts(training))
-    # The most frequent words go to every worker: FREQUENT words of at most LONGEST characters.
-    frequent = (counts.where((F.length("word") <= LONGEST) & (F.col("word") != END))
-                .orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow().combine_chunks())
+    # Every worker knows the neural vocabulary, and FREQUENT words at least; none is longer than LONGEST.
+    short = counts.where((F.length("word") <= LONGEST) & (F.col("word") != END))
+    size = short.where(F.col("count") >= LEAST_COUNT).count()
+    frequent = short.orderBy(F.desc("count"), "word").limit(max(size, FREQUENT)).toArrow().combine_chunks()
     words, known = (frequent.column(c).combine_chunks() if len(frequent) else pa.array([], t)
                     for c, t in (("word", pa.string()), ("count", pa.int64())))
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    vocabulary = pa.concat_arrays([pa.array([END]), words.cast(pa.string()).slice(0, VOCABULARY)])
+    vocabulary = pa.concat_arrays([pa.array([END]), words.cast(pa.string()).slice(0, size)])
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    in_vocabulary = ends + (pc.sum(known.slice(0, VOCABULARY)).as_py() or 0)
+    in_vocabulary = ends + (pc.sum(known.slice(0, size)).as_py() or 0)
     totals = Totals(total.tokens, total.distinct, total.tokens - in_vocabulary,
                     max(0, total.distinct - len(vocabulary)))
-    chances = (train_pairs(pair_counts(training, vocabulary)) / np.log(10)).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((words, known, vocabulary, chances, ends))
+    occurrences = np.concatenate([[ends], known.slice(0, size).to_numpy(zero_copy_only=False), [totals.rare_tokens]]) + SMOOTHING
+    vectors, log_sum = train_vectors(training, vocabulary, occurrences / occurrences.sum(), totals.tokens)
+    shared = docs.sparkSession.sparkContext.broadcast((words, known, vocabulary, vectors, log_sum, ends))
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums for every text, and one for each of its words that is not frequent."""
-        words, known, vocabulary, chances, ends = shared.value
+        words, known, vocabulary, vectors, log_sum, ends = shared.value
         first = TaskContext.get().partitionId() << 33
         smoothed_end = np.log10(ends + SMOOTHING)
         logs = np.append(np.log10(known.to_numpy(zero_copy_only=False) + SMOOTHING), 0.0)
@@ -173,7 +263,7 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                 pa.array(sums(per_word[codes], starts) + smoothed_end),
                 pa.array(sums((per_word * rare)[codes], starts)),
                 pa.array(sums(rare[codes].astype(np.int64), starts)),
-                pa.array(sums(chances[before, tokens].astype(float), token_starts))], names)
+                pa.array(sums(pair_scores(vectors, log_sum, before, tokens) / np.log(10), token_starts))], names)
             text_of = np.repeat(np.arange(len(batch)), np.diff(starts))
             unknown = ~is_frequent[codes]
             pairs, repeats = np.unique(text_of[unknown] * len(distinct) + codes[unknown], return_counts=True)
