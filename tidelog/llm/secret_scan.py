@@ -2,7 +2,8 @@
 
 A random key costs nearly its own length when it is compressed, an identifier next to nothing
 once the compressor knows the surrounding text and common names. So a long string near a word
-such as ``secret`` is reported if it adds many compressed bytes to what surrounds it.
+such as ``secret`` is reported if it adds many compressed bytes to what surrounds it. So are the
+strings that adjoin it, as the lines of a private key do.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ ASSIGNED = 12
 #: Long strings with a digit: rare words have none, random strings of this length nearly always do.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"passw|secret|token|key|credential|auth|bearer|private|signature|cookie|session", re.IGNORECASE)
-#: Characters before a candidate in which a sensitive word counts, and around it that prime the compressor.
+#: The short last line of a key.
+LAST_LINE = re.compile(r"\W*([A-Za-z0-9+/=]{1,15})\W*?-----END")
+#: Characters on each side of a candidate in which a sensitive word counts, and that prime the compressor.
 NEAR, AROUND = 48, 400
 #: Compressed bytes per character from which a string counts as random. Strings this short keep
 #: their length unless the compressor finds repeats, as it does in identifiers (about 0.7).
@@ -81,14 +84,31 @@ def marginal_bytes(text: str, start: int, end: int) -> int:
 
 
 def novel_spans(text: str, known: list[Span]) -> Iterator[Span]:
-    """Incompressible strings in sensitive context that no known span covers."""
-    for match in CANDIDATE.finditer(text):
-        start, end = match.span()
-        if any(span.start <= start and end <= span.end for span in known):
+    """Incompressible strings in sensitive context that no known span covers.
+
+    The context reaches on through incompressible strings with no word between them.
+    """
+    places = [match.span() for match in CANDIDATE.finditer(text)]
+    near = [bool(SENSITIVE.search(text, max(0, start - NEAR), start) or SENSITIVE.search(text, end, end + NEAR))
+            for start, end in places]
+    novel: dict[int, bool] = {}
+    todo = [i for i, sensitive in enumerate(near) if sensitive]
+    while todo:
+        i = todo.pop()
+        if i in novel:
             continue
-        if (SENSITIVE.search(text, max(0, start - NEAR), start)
-                and marginal_bytes(text, start, end) >= NOVEL * (end - start)):
-            yield Span(start, 3, "novel", end)
+        start, end = places[i]
+        novel[i] = marginal_bytes(text, start, end) >= NOVEL * (end - start)
+        if novel[i]:
+            todo += [j for j in (i - 1, i + 1) if 0 <= j < len(places)
+                     and not re.search(r"\w", text[places[min(i, j)][1]:places[max(i, j)][0]])]
+    for i in sorted(i for i in novel if novel[i]):
+        found = [places[i]]
+        if last := LAST_LINE.match(text, places[i][1]):
+            found.append(last.span(1))
+        for start, end in found:
+            if not any(span.start <= start and end <= span.end for span in known):
+                yield Span(start, 3, "novel", end)
 
 
 def redact(text: str, spans: list[Span], mark: str) -> str:
