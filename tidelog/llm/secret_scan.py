@@ -9,7 +9,12 @@ strings that adjoin it, as the lines of a private key do.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from math import log
+from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,16 +30,17 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Shortest value of an assignment.
 ASSIGNED = 12
 
-#: Long strings with a digit: rare words have none, random strings of this length nearly always do.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"passw|secret|token|key|credential|auth|bearer|private|signature|cookie|session", re.IGNORECASE)
 #: The short last line of a key.
 LAST_LINE = re.compile(r"\W*([A-Za-z0-9+/=]{1,15})\W*?-----END")
 #: Characters on each side of a candidate in which a sensitive word counts, and that prime the compressor.
 NEAR, AROUND = 48, 400
-#: Compressed bytes per character from which a string counts as random. Strings this short keep
-#: their length unless the compressor finds repeats, as it does in identifiers (about 0.7).
+#: Share of a random string's compressed bytes from which a string counts as random. Identifiers have about 0.7.
 NOVEL = 0.85
+#: Alphabets of random strings, the narrowest first.
+ALPHABETS = [digits, digits + "ABCDEF", digits + "abcdef", ascii_uppercase, ascii_lowercase, digits + ascii_uppercase,
+             digits + ascii_lowercase, ascii_letters, digits + ascii_letters, digits + ascii_letters + "+/_=-"]
 
 #: Names and phrases that are common in code and configuration.
 IDENTIFIERS = """
@@ -53,6 +59,10 @@ structure subscription template temporary timestamp token_type transaction trans
 user_name username validation value variable version visibility window workspace ABCDEFGHIJKLMNOPQRSTUVWXYZ
 abcdefghijklmnopqrstuvwxyz 0123456789
 """
+#: How often letters follow each other in words, and how often they come before another.
+LETTER_PAIRS = Counter(a + b for word in re.findall("[a-z]+", IDENTIFIERS.lower())
+                       if word != ascii_lowercase for a, b in zip(word, word[1:]))
+FIRST_LETTERS = Counter(pair[0] for pair in LETTER_PAIRS.elements())
 
 
 class Span(NamedTuple):
@@ -83,6 +93,32 @@ def marginal_bytes(text: str, start: int, end: int) -> int:
     return len(compress(text[start:end].encode())) - len(compress(b""))
 
 
+@lru_cache(maxsize=4096)
+def random_bytes(length: int, alphabet: str) -> int:
+    """Compressed bytes of a random string."""
+    return marginal_bytes("".join(Random(length).choices(alphabet, k=length)), 0, length)
+
+
+def like_words(string: str) -> bool:
+    """Whether the letter pairs of words explain a string without digits better than random letters do."""
+    if re.search("[0-9]", string):
+        return False
+    pairs = [a + b for part in re.findall("[a-z]+", string.lower()) for a, b in zip(part, part[1:])]
+    return sum(log(26 * (LETTER_PAIRS[pair] + 0.5) / (FIRST_LETTERS[pair[0]] + 13)) for pair in pairs) >= 0
+
+
+def is_random(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` adds nearly as many compressed bytes as a random string of its length and alphabet."""
+    string = text[start:end]
+    if like_words(string):
+        return False
+    used = set(string.rstrip("="))
+    alphabet = next(letters for letters in ALPHABETS if used <= set(letters))
+    # Lengths in steps of an eighth: long strings of similar length cost the same for each character.
+    length = len(string) if len(string) < 128 else len(string) >> (len(string).bit_length() - 4) << (len(string).bit_length() - 4)
+    return marginal_bytes(text, start, end) * length >= NOVEL * random_bytes(length, alphabet) * len(string)
+
+
 def novel_spans(text: str, known: list[Span]) -> Iterator[Span]:
     """Incompressible strings in sensitive context that no known span covers.
 
@@ -98,7 +134,7 @@ def novel_spans(text: str, known: list[Span]) -> Iterator[Span]:
         if i in novel:
             continue
         start, end = places[i]
-        novel[i] = marginal_bytes(text, start, end) >= NOVEL * (end - start)
+        novel[i] = is_random(text, start, end)
         if novel[i]:
             todo += [j for j in (i - 1, i + 1) if 0 <= j < len(places)
                      and not re.search(r"\w", text[places[min(i, j)][1]:places[max(i, j)][0]])]
