@@ -21,8 +21,9 @@ from tidelog.llm.words import Words, slices, split_words, sums, text_column
 
 #: Hash buckets of n-grams, their lengths in bytes, and words in a passage.
 BUCKETS, NGRAMS, PASSAGE = 1 << 18, (3, 5, 7), 3
-#: Training examples per class and their longest text: the bounds of the labelled sample.
-PER_CLASS, LONGEST = 1_000, 4_000
+#: Training examples per class, the length from which a text is long, and characters per class:
+#: long texts only fill what the others leave.
+PER_CLASS, LONG, CHARACTERS = 1_000, 4_000, 4_000_000
 #: An n-gram must occur in this many examples: rarer ones tell texts apart, not classes.
 EXAMPLES = 10
 DIMENSIONS, STEPS, ALL_STEPS, RATE = 4, 50, 20, 0.04
@@ -168,15 +169,26 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Model:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of up to ``PER_CLASS`` rows of each class, chosen by a hash of their id."""
-    chosen = None
+    """Texts and labels of up to ``PER_CLASS`` rows of each class, chosen by a hash of their id.
+
+    Only rows that have a text are chosen, long ones last and while all texts of the class have
+    at most ``CHARACTERS``; the first is always taken.
+    """
+    sizes = docs.where(F.col("text").isNotNull()).select("doc_id", F.length("text").alias("size"))
+    usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").join(sizes, "doc_id")
+    chosen = []
     for value in (0, 1):
-        some = (labels.where(F.col("toxic") == value).select("doc_id", "toxic")
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(PER_CLASS))
-        chosen = some if chosen is None else chosen.unionByName(some)
+        total = 0
+        for row in (usable.where(F.col("toxic") == value)
+                    .orderBy(F.col("size") > LONG, F.xxhash64("doc_id"), "doc_id", "size").limit(PER_CLASS).collect()):
+            if not total or total + row["size"] <= CHARACTERS:
+                total += row["size"]
+                chosen.append((row.doc_id, value, row["size"]))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    ids = docs.sparkSession.createDataFrame(sorted(set(chosen)), f"doc_id {kind}, toxic int, size int")
     # At most 2 * PER_CLASS ids: their size is bounded, so the texts need no shuffle.
-    texts = docs.where(F.length("text") <= LONGEST).select("doc_id", "text")
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text", "toxic").toArrow()
+    texts = docs.select("doc_id", "text", F.length("text").alias("size"))
+    rows = texts.join(F.broadcast(ids), ["doc_id", "size"]).orderBy("doc_id", "text").select("text", "toxic").toArrow()
     return rows.column("text").combine_chunks(), rows.column("toxic").to_numpy() == 1
 
 
