@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import records
+from log_records import records
 from tidelog.functions.payloads import transaction_columns
 from tidelog.plans import bank_balance as bb
 

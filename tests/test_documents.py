@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import records
+from log_records import records
 from tidelog.operators.documents import RejectedItems, delete_documents, get_documents, send_bulk
 from tidelog.plans import indexing as ix
 from tidelog.sources.feed import capture_frames

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import math
 
-from conftest import records
+from log_records import records
 
 from tidelog.plans.account_reports import account_statements, resent_transactions
 from tidelog.plans.bank_balance import decode_transactions

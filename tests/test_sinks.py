@@ -27,7 +27,7 @@ def test_long_values_round_trip(spark):
 
 
 def test_parquet_log_and_positions(spark, tmp_path):
-    from conftest import records
+    from log_records import records
     df = records(spark, [("k", "v"), ("k", "w", 1)])
     write_log(df, str(tmp_path / "log"))
     write_log(df, str(tmp_path / "log"))

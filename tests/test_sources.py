@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import records
+from log_records import records
 from tidelog.sources.positions import load_positions, partition_end_offsets, read_from_positions, read_incrementally
 from tidelog.sources.records import distinct_records, kafka_source_options, record_id
 

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import records
+from log_records import records
 from tidelog.plans import favourite_color as fc
 from tidelog.plans import word_count as wc
 from tidelog.session import new_run_dir

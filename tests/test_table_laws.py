@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import RECORD_DDL
+from log_records import RECORD_DDL
 from tidelog.operators.tables import compact_log, count_by_current_value, latest_by_key
 from tidelog.plans.keyed_tables import value_count_changelog
 

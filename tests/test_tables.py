@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import records
+from log_records import records
 from tidelog.operators.running import offset_bucket
 from tidelog.operators.tables import compact_log, count_by_current_value, latest_by_key
 from tidelog.plans import favourite_color as fc

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import records
+from log_records import records
 from tidelog.operators.aggregates import count_by_key
 from tidelog.operators.transforms import (filter_records, filter_values_in, flat_map_values,
                                           map_key_value, map_values, select_key)

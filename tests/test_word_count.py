@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import records
+from log_records import records
 from tidelog.functions.text import word_tokens
 from tidelog.functions.wire import bytes_to_long
 from tidelog.plans import word_count as wc
