@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import digests, language_model, mixing, packing, secret_scan, simhash, token_counts, token_files
-from tidelog.llm import toxicity, vector_search
+from tidelog.llm import digests, language_model, manifest, mixing, packing, secret_scan, simhash, token_counts
+from tidelog.llm import token_files, toxicity, vector_search
 from tidelog.session import cut_lineage, new_run_dir
 
 
@@ -104,3 +104,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digest of every document, and its likeness to an edited copy and to the next document."""
     return digests.compare_with_next(_table(spark, data_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle tree, and whether a copy still leads to its root.
+
+    The copies of half of the documents, chosen by a checksum of the id, have lost their line breaks.
+    """
+    fields = lambda text: manifest.document_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text])
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copy = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proven = manifest.proven_documents(_table(spark, data_dir, "documents"), fields(F.col("text")), fields(copy).alias("copy"))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                         manifest.folded_root(F.col("copy"), F.col("path")).alias("folded_root")
+                         ).withColumn("verified", F.col("folded_root") == F.col("root"))
