@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import digests, language_model, manifest, mixing, packing, secret_scan, simhash, token_counts
-from tidelog.llm import token_files, toxicity, vector_search
+from tidelog.llm import digests, language_model, manifest, mixing, packing, secret_scan, simhash, spelling
+from tidelog.llm import token_counts, token_files, toxicity, vector_search
 from tidelog.session import cut_lineage, new_run_dir
 
 
@@ -118,3 +118,10 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proven.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
                          manifest.folded_root(F.col("copy"), F.col("path")).alias("folded_root")
                          ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word that the corpus repeats, with its usual spelling if it is a rare variant."""
+    words = spelling.document_words(_table(spark, data_dir, "documents"))
+    repeated = (F.length("word") >= spelling.LETTERS) & (F.col("n") >= spelling.OCCURRENCES)
+    return spelling.spelling_variants(cut_lineage(words.where(repeated)))
