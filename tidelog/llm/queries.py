@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import digests, language_model, manifest, mixing, packing, secret_scan, simhash, spelling
-from tidelog.llm import token_counts, token_files, toxicity, vector_search
+from tidelog.llm import digests, language_model, manifest, mixing, packing, repeated_text
+from tidelog.llm import secret_scan, simhash, spelling, token_counts, token_files, toxicity, vector_search
 from tidelog.session import cut_lineage, new_run_dir
 
 
@@ -125,3 +125,9 @@ def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     words = spelling.document_words(_table(spark, data_dir, "documents"))
     repeated = (F.length("word") >= spelling.LETTERS) & (F.col("n") >= spelling.OCCURRENCES)
     return spelling.spelling_variants(cut_lineage(words.where(repeated)))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur earlier in the corpus."""
+    cut = repeated_text.without_repeats(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
