@@ -28,8 +28,9 @@ from tidelog.session import new_run_dir
 
 #: Bytes of a repeated string, and of the grams in it.
 LENGTH, GRAM = 100, 25
-#: Bytes of text in a slice and in a shard, grams that are counted together, strings of a segment at most.
-SLICE, SHARD, COUNTED, SEGMENT = 8 << 20, 6 << 20, 1 << 20, 4_096
+#: Bytes of text in a slice, bytes of the corpus for which there is a shard, grams that are counted
+#: together, strings of a segment at most.
+SLICE, SHARD, COUNTED, SEGMENT = 4 << 20, 6 << 20, 1 << 20, 4_096
 #: Documents, and characters of each, that show which grams are common, and the share of them that has such a gram.
 SAMPLE, CHARACTERS, COMMON = 1_000, 10_000, 0.01
 #: Lower bits of a gram's hash that tell its place.
@@ -186,8 +187,8 @@ PLACE = np.dtype([("doc", "<i8"), ("slice", "<i8"), ("start", "<i8"), ("count",
 def candidate_segments(packed: DataFrame, repeated: DataFrame, common: np.ndarray, shards: int) -> DataFrame:
     """The segments whose gram occurs again, with their text, by ``shard``.
 
-    Of segments that a slice repeats only the first goes there. The others come as rows without
-    ``text``: all their strings occur earlier.
+    Of segments that a slice repeats only the first goes there. The others stay in a group of the slice's
+    own, without ``text``: all their strings occur earlier.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +210,7 @@ def candidate_segments(packed: DataFrame, repeated: DataFrame, common: np.ndarra
                 is_first = np.zeros(len(texts), bool)
                 is_first[list(first.values())] = True
                 names = ["shard", "places", "text"]
-                yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([places[~is_first].tobytes()]), pa.nulls(1, pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([pa.array([-1 - number]), pa.array([places[~is_first].tobytes()]), pa.nulls(1, pa.binary())], names)
                 dealt = list(_dealt((found.grams[chosen] % np.uint64(shards)).astype(np.int64), np.flatnonzero(is_first)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard for shard, _ in dealt], pa.int64()), pa.array([places[p].tobytes() for _, p in dealt], pa.binary()),
@@ -257,26 +258,20 @@ def removed_runs(candidates: DataFrame) -> DataFrame:
                          "runs": pa.array([runs[p, 1:].tobytes() for _, p in dealt], pa.binary())})
 
     def search(shard: pa.Table) -> pa.Table:
-        places, texts = [], []
-        for place, text in zip(shard["places"].to_pylist(), shard["text"].to_pylist()):
-            places.append(np.frombuffer(place, PLACE))
+        places, texts = [np.frombuffer(place, PLACE) for place in shard["places"].to_pylist()], []
+        if shard["text"].null_count:
+            gone = np.concatenate(places)
+            return per_slice(np.column_stack([gone["slice"], gone["start"], gone["start"] + gone["count"]]))
+        for place, text in zip(places, shard["text"].to_pylist()):
             text, at = zstandard.ZstdDecompressor().decompress(text), 0
-            for size in (places[-1]["count"] + LENGTH - 1).tolist():
+            for size in (place["count"] + LENGTH - 1).tolist():
                 texts.append(text[at:at + size])
                 at += size
         places = np.concatenate(places)
         order = np.lexsort((places["start"], places["slice"], places["doc"]))
         return per_slice(repeats_in_shard(places[order], [texts[i] for i in order.tolist()]))
 
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in batch.column("places").to_pylist():
-                gone = np.frombuffer(place, PLACE)
-                yield from per_slice(np.column_stack([gone["slice"], gone["start"], gone["start"] + gone["count"]])).to_batches()
-
-    schema = "slice long, runs binary"
-    return (candidates.where("shard >= 0").groupBy("shard").applyInArrow(search, schema)
-            .union(candidates.where("shard < 0").select("places").mapInArrow(known, schema)))
+    return candidates.groupBy("shard").applyInArrow(search, "slice long, runs binary")
 
 
 def kept_bytes(text: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -302,10 +297,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     packed = spark.read.schema(made.schema).parquet(f"{folder}/slices")
     total = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     common = common_grams(docs)
-    # Segments overlap: at most all of them have four times the bytes of the texts.
-    candidates = candidate_segments(packed, repeated_grams(packed, common, total), common, 1 + total // (2 * SHARD))
-    candidates.write.parquet(f"{folder}/candidates")
-    runs = removed_runs(spark.read.schema("shard long, places binary, text binary").parquet(f"{folder}/candidates"))
+    runs = removed_runs(candidate_segments(packed, repeated_grams(packed, common, total), common, 1 + total // SHARD))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
