@@ -9,9 +9,11 @@ strings that adjoin it, as the lines of a private key do.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from math import log
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
@@ -138,12 +140,15 @@ def novel_spans(text: str, known: list[Span]) -> Iterator[Span]:
         if novel[i]:
             todo += [j for j in (i - 1, i + 1) if 0 <= j < len(places)
                      and not re.search(r"\w", text[places[min(i, j)][1]:places[max(i, j)][0]])]
+    # Of the known spans that start before a string, does the farthest reach its end?
+    starts, reach = [span.start for span in known], list(accumulate((span.end for span in known), max))
     for i in sorted(i for i in novel if novel[i]):
         found = [places[i]]
         if last := LAST_LINE.match(text, places[i][1]):
             found.append(last.span(1))
         for start, end in found:
-            if not any(span.start <= start and end <= span.end for span in known):
+            before = bisect_right(starts, start)
+            if not before or reach[before - 1] < end:
                 yield Span(start, 3, "novel", end)
 
 

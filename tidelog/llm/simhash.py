@@ -109,8 +109,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, seed:
 def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` without near-duplicates: of every component the row with the smallest ``doc_id``.
 
-    Rows without an id cannot be named by a component and go; of rows that repeat an id one stays.
+    Every row has a key of its own here. So rows that lack an id or share one are judged by their own
+    text: they go only if another row of their component stays. A row without an id stays only if no
+    row of its component has one.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # The keys must not change between their uses, so the rows are written with them.
+    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle, distance)
+    given = rows.select("row", F.col("document.doc_id").alias("given"))
+    first = F.min(F.struct(F.col("given").isNull().alias("unnamed"), "given", "row")).alias("first")
+    kept = given.join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("document.*")

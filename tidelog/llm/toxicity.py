@@ -29,6 +29,8 @@ EXAMPLES = 10
 DIMENSIONS, STEPS, ALL_STEPS, RATE = 4, 50, 20, 0.04
 #: Log-odds taken off every score: a clean text that is thrown away costs more than a toxic one kept.
 CAUTION = 2.0
+#: Bytes of text scored at once where whole documents pass by.
+SCORED = 8 << 20
 #: Marks around a word, so that n-grams know its start and end.
 MARKS = "!-/:-@[-`{-~"
 
@@ -214,12 +216,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns.
 
-    The model learns as in ``score_toxicity``.
+    The model learns as in ``score_toxicity``. Only texts go to the Python workers, and only scores
+    come back.
     """
     model = train(*labelled_sample(docs, labels))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.filter(pa.array(model.scores(text_column(batch)) < threshold))
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            parts = slices([pa.RecordBatch.from_arrays([batch], ["text"])], limit=SCORED)
+            yield pa.array(np.concatenate([np.empty(0), *(model.scores(text_column(part)) for part in parts)]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(F.arrow_udf(score, "double")("text") < threshold)

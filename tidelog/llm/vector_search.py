@@ -125,7 +125,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         queries, ids = matrix(asking.vector, bound), asking.vec_id.to_numpy()
         known = sample[sample.length == key[0]]
-        floor = kth_scores(ids, queries, known.vec_id.to_numpy(), matrix(known.vector, bound).reshape(-1, queries.shape[1]), k)
+        floor = (np.full(len(ids), LOWEST, queries.dtype) if known.empty
+                 else kth_scores(ids, queries, known.vec_id.to_numpy(), matrix(known.vector, bound), k))
         tree = build_tree(shard.vec_id.to_numpy(), matrix(shard.vector, bound))
         query, found, scores = search_tree(tree, ids, queries, floor, k)
         return pd.DataFrame({"query_id": ids[query], "vec_id": found, "score": scores.astype(np.int64)})
