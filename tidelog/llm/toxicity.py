@@ -30,7 +30,7 @@ DIMENSIONS, STEPS, ALL_STEPS, RATE = 4, 50, 20, 0.04
 #: Log-odds taken off every score: a clean text that is thrown away costs more than a toxic one kept.
 CAUTION = 2.0
 #: Bytes of text scored at once where whole documents pass by.
-SCORED = 8 << 20
+SCORED = 2 << 20
 #: Marks around a word, so that n-grams know its start and end.
 MARKS = "!-/:-@[-`{-~"
 
