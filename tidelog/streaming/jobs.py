@@ -5,7 +5,7 @@ table back. With the same checkpoint a restarted query resumes after
 the last committed micro-batch, state included, so no record is counted twice or
 skipped; a batch that was written but not committed is replayed into the same folder.
 
-Copies of a record are dropped with a stateful ``dropDuplicates`` on the coordinates
+Copies of a record are dropped by their offsets (``collapse_copies``)
 where counts would otherwise double (word count, balances); latest-value and regroup
 state ignore repeats by themselves.
 """
@@ -22,7 +22,7 @@ from tidelog.operators.aggregates import balance_aggregates, format_balances
 from tidelog.operators.bad_records import good_records, bad_records
 from tidelog.operators.documents import upsert_documents
 from tidelog.operators.tables import latest_by_key
-from tidelog.plans.bank_balance import decode_transactions
+from tidelog.plans.bank_balance import checked_transactions
 from tidelog.plans.favourite_color import ALLOWED_COLORS, kept_votes
 from tidelog.plans.indexing import checked_events
 from tidelog.plans.word_count import word_count
@@ -30,6 +30,7 @@ from tidelog.session import configure
 from tidelog.sources.feed import capture_frames, read_capture_files
 from tidelog.sources.records import COORDINATES, LOG_ORDER, TIME_ORDER, read_record_stream
 from tidelog.sources.text_files import complete_lines, lines_to_records
+from tidelog.streaming.copies import drop_copies
 from tidelog.streaming.sinks import batch_writer, latest_snapshot, read_batches, start
 from tidelog.streaming.state import group_counts, regroup_stream
 
@@ -46,15 +47,15 @@ def _source(spark: SparkSession, source: str | DataFrame, files_per_batch: int |
 def collapse_copies(records: DataFrame, copy_window: str | None = None) -> DataFrame:
     """Drop repeated copies of a record on a stream.
 
-    By default every coordinate ever seen is kept in state, which is exact but grows
-    with the log. When copies are known to arrive within ``copy_window`` of each other (for
+    By default a bitmap of the offsets seen is kept in state: exact, and about one bit per
+    record. When copies are known to arrive within ``copy_window`` of each other (for
     example ``"2 hours"``), older state is evicted and stays bounded. The window runs on
     arrival time, so a record with a late timestamp is never dropped.
     """
     if copy_window:
         arrived = records.withColumn("__arrived", F.current_timestamp()).withWatermark("__arrived", copy_window)
         return arrived.dropDuplicatesWithinWatermark(COORDINATES).drop("__arrived")
-    return records.dropDuplicates(COORDINATES)
+    return drop_copies(records)
 
 
 # ---- word count --------------------------------------------------------------------
@@ -64,7 +65,8 @@ def start_word_count(spark: SparkSession, source: str, checkpoint: str, out: str
                      available_now: bool = True, copy_window: str | None = None,
                      write_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Running word counts; every batch writes the new total of each word it touched."""
-    records = collapse_copies(_source(spark, source, files_per_batch), copy_window)
+    lines = _source(spark, source, files_per_batch).select("key", "value", *COORDINATES)
+    records = collapse_copies(lines, copy_window)
     return start(word_count(records, on_error), checkpoint, "update", write_batch or batch_writer(out),
                  available_now=available_now)
 
@@ -80,8 +82,9 @@ def start_bank_balance(spark: SparkSession, source: str, checkpoint: str, out: s
                        available_now: bool = True, copy_window: str | None = None,
                        write_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Running balances; every batch writes the absolute balance of each account it touched."""
-    records = collapse_copies(_source(spark, source, files_per_batch), copy_window)
-    tx = decode_transactions(records, on_error, collapse_copies=False)
+    # Values are decoded first, so the shuffle by offsets carries amounts and times, not JSON.
+    good = good_records(checked_transactions(_source(spark, source, files_per_batch)), on_error)
+    tx = collapse_copies(good.select("topic", "partition", "offset", "key", "amount", "time"), copy_window)
     balances = format_balances(balance_aggregates(tx))
     return start(balances, checkpoint, "update", write_batch or batch_writer(out),
                  available_now=available_now)
