@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelog.functions.payloads import json_object_reason
 from tidelog.plans.indexing import stored_documents
 from tidelog.session import cut_lineage
 
@@ -23,7 +24,7 @@ def terms(text: Column) -> Column:
 
 def searched_text(doc: Column) -> Column:
     """The searched string fields of a JSON document, joined by spaces; empty if it has none."""
-    parsed = F.try_parse_json(doc)
+    parsed = F.when(json_object_reason(doc).isNull(), F.try_parse_json(doc))
     fields = [F.try_variant_get(parsed, f"$.{name}", "variant") for name in TEXT_FIELDS]
     return F.concat_ws(" ", *(F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
                               for field in fields))

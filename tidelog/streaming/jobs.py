@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.operators.aggregates import balance_aggregates, format_balances
 from tidelog.operators.bad_records import good_records, bad_records
-from tidelog.operators.documents import upsert_documents
+from tidelog.operators.documents import bulk_index_lines, deliver_bulk, send_bulk, upsert_documents
 from tidelog.operators.tables import latest_by_key
 from tidelog.plans.bank_balance import checked_transactions
 from tidelog.plans.favourite_color import ALLOWED_COLORS, kept_votes
@@ -210,8 +210,6 @@ def bulk_send_writer(sender: Callable[[str], list[dict]], index: str, on_error:
     fails the batch, so its input positions are not committed and it is retried;
     replaying it rewrites the same documents. ``create_index(index)`` is called before the
     first request and creates the index if it is absent."""
-    from tidelog.operators.documents import bulk_index_lines, send_bulk
-
     waiting = [create_index] if create_index else []
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -226,6 +224,32 @@ def bulk_send_writer(sender: Callable[[str], list[dict]], index: str, on_error:
     return write
 
 
+def deliver_writer(sender: Callable[[str], list[dict]], index: str, outcomes: str, on_error: str = "fail",
+                   create_index: Callable[[str], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body that sends every good record of a batch to a search index and goes on past
+    those it rejects. Batch N's outcomes go to ``outcomes/batch_id=N``, so a replay changes nothing. Empty
+    batches send nothing; ``create_index(index)`` is called before the first request."""
+    waiting = [create_index] if create_index else []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        while waiting:
+            waiting.pop()(index)
+        good = good_records(checked_events(batch), on_error)
+        lines = bulk_index_lines(good.withColumn("doc", F.col("value")), index, TIME_ORDER)
+        deliver_bulk(lines, sender, TIME_ORDER, f"{outcomes}/batch_id={batch_id}")
+    return write
+
+
+def start_delivery(spark: SparkSession, source: str | DataFrame, checkpoint: str,
+                   write_batch: Callable[[DataFrame, int], None], files_per_batch: int | None = None,
+                   available_now: bool = True) -> StreamingQuery:
+    """Send a change-event log to an index with a ``deliver_writer``, each record once."""
+    return start(drop_copies(_source(spark, source, files_per_batch)), checkpoint, "append", write_batch,
+                 available_now=available_now)
+
+
 # ---- capture files and text files -------------------------------------------------
 
 def start_feed_capture(spark: SparkSession, folder: str, checkpoint: str, out: str,
