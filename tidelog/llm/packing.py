@@ -8,7 +8,7 @@ sequences is bounded; when it is exceeded the fullest one closes.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from tidelog.llm.encoding import text_encoder
 from tidelog.llm.words import slices, text_column
 
+#: Bytes of text encoded at once.
+PART = 4 << 20
+
 
 class BestFit:
     """Online best fit with a bounded number of open sequences."""
@@ -67,6 +70,16 @@ def cut(size: int, length: int) -> Iterator[tuple[int, int]]:
         start, first = start + first, length
 
 
+def encoded(encode: Callable, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts of a batch and where each starts, encoded ``PART`` bytes at a time to save memory."""
+    ids, starts = [], [np.zeros(1, np.int64)]
+    for part in slices([batch], limit=PART):
+        found, own = encode(text_column(part))
+        ids.append(found)
+        starts.append(starts[-1][-1] + own[1:])
+    return np.concatenate(ids), np.concatenate(starts)
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: int = 1024,
                    open_limit: int = 16_384) -> DataFrame:
     """Pack the ids of every text, each followed by ``end_id``, into sequences of at most ``length``.
@@ -102,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
         id_type = pa.null()
         for batch in slices(batches):
             id_type = batch.schema.field("doc_id").type
-            ids, starts = encode(text_column(batch))
+            ids, starts = encoded(encode, batch)
             packed = np.insert(ids, starts[1:], end_id).astype("<u4").tobytes()
             starts = (starts + np.arange(len(starts))).tolist()
             pieces = [(size, doc_id, number, at, begin + at)
