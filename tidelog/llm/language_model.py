@@ -3,13 +3,17 @@
 Two models share one pass over the words. The unigram model smooths the counts of all words.
 The neural model is log-bilinear: the word before predicts a vector, and a word's score is the
 product with its own vector plus a bias. It is trained by noise-contrastive estimation on all
-word pairs of the corpus, and its scores are normalised over its vocabulary: every word that
-occurs ``LEAST_COUNT`` times, the end of a text, and one class for the rarer words, which share
-the probability of their class by their counts.
+word pairs of the corpus.
+
+Its vectors belong to ``CLASSES`` classes, into which a checksum deals all words. The scores are
+normalised exactly over the classes, and a word has the share of its class that its count gives
+it. So the model is as large for a small corpus as for a huge one, while the counts, which grow
+with the corpus, stay in a table.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,17 +27,19 @@ from pyspark.sql import functions as F
 from tidelog.llm.words import slices, split_words, sums, text_column
 from tidelog.session import cut_lineage
 
-#: The token that ends a text; no word is empty.
+#: The token that ends a text; no word is empty. It has class 0 for itself.
 END = ""
-#: Count from which a word has vectors; frequent words that every worker knows; their longest length.
-LEAST_COUNT, FREQUENT, LONGEST = 10, 200_000, 100
+#: Classes of words, at most 65,536.
+CLASSES = 32_768
+#: Frequent words whose counts every worker knows; their longest length.
+FREQUENT, LONGEST = 200_000, 100
 #: Of the neural model: vector length, pairs in a step, noise words for them, step size.
 DIMENSIONS, PAIRS, NOISE, RATE = 24, 4_096, 128, 0.05
 #: Times that tasks learn and are combined; tokens for a task; pairs that are learnt at least, by
 #: repetition if the corpus has fewer.
 ROUNDS, TASK_TOKENS, LEAST_PAIRS = 2, 4_000_000, 1_600_000
-#: Classes whose vectors are handled at once; classes added up one by one; pairs scored at once.
-BLOCK, SUMMED, STEP = 2_048, 4_096, 1 << 16
+#: Classes whose vectors are combined at once; contexts added up at once; pairs scored at once.
+BLOCK, CONTEXTS, STEP = 2_048, 256, 1 << 16
 #: Added to every count, so that unseen words have a probability.
 SMOOTHING = 0.5
 
@@ -52,9 +58,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _classes(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """Places in the vocabulary; its length for words outside."""
-    return pc.fill_null(pc.index_in(words, value_set=vocabulary), len(vocabulary)).to_numpy(zero_copy_only=False)
+def word_classes(words: pa.Array) -> np.ndarray:
+    """The class of every word; `class_column` gives the same."""
+    sums = np.fromiter(map(zlib.crc32, words.cast(pa.binary()).to_pylist()), np.int64, len(words))
+    return (1 + sums % (CLASSES - 1)).astype(np.uint16)
+
+
+def class_column(word: Column) -> Column:
+    """The class of a word, or of the end of a text."""
+    return F.when(word == END, 0).otherwise(1 + F.crc32(word.cast("binary")) % (CLASSES - 1))
 
 
 def _with_ends(classes: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,27 +76,31 @@ def _with_ends(classes: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.nd
 
 
 class Vectors(NamedTuple):
-    """Of every class: its vector as the word before and as the word that follows, and its bias."""
+    """Of every class: its vector as the word before, and as the word that follows.
+
+    The last component is 1 in the former and the class's bias in the latter.
+    """
 
     before: np.ndarray
     after: np.ndarray
-    bias: np.ndarray
 
 
 def first_vectors(noise: np.ndarray, seed: int = 3) -> Vectors:
     """Small random vectors and log frequencies as biases: nearly the unigram model."""
     random = np.random.default_rng(seed)
-    start = lambda: random.normal(0, 0.1, (len(noise), DIMENSIONS)).astype(np.float32)
-    return Vectors(start(), start(), np.log(noise).astype(np.float32))
+    start = lambda last: np.column_stack([random.normal(0, 0.1, (len(noise), DIMENSIONS)), last]).astype(np.float32)
+    return Vectors(start(np.ones(len(noise))), start(np.log(noise)))
 
 
 def _step(parameter: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray) -> None:
     """One adaptive step of the parameters in ``rows``, whose gradients add up where a row repeats."""
     order = np.argsort(rows, kind="stable")
-    used, starts = np.unique(rows[order], return_index=True)
-    total = np.add.reduceat(gradients[order], starts, axis=0)
-    squares[used] += total ** 2
-    parameter[used] -= RATE * total / np.sqrt(squares[used])
+    ordered = rows[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    used, total = ordered[starts], np.add.reduceat(gradients[order], starts, axis=0)
+    squared = squares[used] + total ** 2
+    squares[used] = squared
+    parameter[used] -= RATE * total / np.sqrt(squared)
 
 
 def learn_pairs(vectors: Vectors, squares: Vectors, noise: np.ndarray, before: np.ndarray, after: np.ndarray,
@@ -99,96 +115,87 @@ def learn_pairs(vectors: Vectors, squares: Vectors, noise: np.ndarray, before: n
     for start in range(0, len(order), PAIRS):
         some = order[start:start + PAIRS]
         context, word = before[some], after[some]
-        drawn = np.minimum(np.searchsorted(shares, random.random(NOISE) * shares[-1], side="right"), len(noise) - 1)
+        drawn = np.searchsorted(shares, random.random(NOISE) * shares[-1], side="right")
+        drawn = np.minimum(drawn, len(noise) - 1).astype(after.dtype)
         contexts, words, others = vectors.before[context], vectors.after[word], vectors.after[drawn]
-        right = np.einsum("pd,pd->p", contexts, words) + vectors.bias[word] - log_noise[word]
-        wrong = contexts @ others.T + (vectors.bias[drawn] - log_noise[drawn])
+        right = np.einsum("pd,pd->p", contexts, words) - log_noise[word]
+        wrong = contexts @ others.T - log_noise[drawn]
         right = -1 / (1 + np.exp(np.clip(right, -60, 60))) / PAIRS
         wrong = 1 / (1 + np.exp(-np.clip(wrong, -60, 60))) / PAIRS
-        rows = np.concatenate([word, drawn])
-        _step(vectors.before, squares.before, context, right[:, None] * words + wrong @ others)
-        _step(vectors.after, squares.after, rows, np.concatenate([right[:, None] * contexts, wrong.T @ contexts]))
-        _step(vectors.bias, squares.bias, rows, np.concatenate([right, wrong.sum(axis=0)]))
+        pull = right[:, None] * words + wrong @ others
+        pull[:, -1] = 0
+        _step(vectors.before, squares.before, context, pull)
+        _step(vectors.after, squares.after, np.concatenate([word, drawn]),
+              np.concatenate([right[:, None] * contexts, wrong.T @ contexts]))
 
 
-def log_sums(vectors: Vectors, noise: np.ndarray, contexts: slice) -> np.ndarray:
-    """Log of the sum of all classes' exponential scores after each context.
-
-    The ``SUMMED`` most frequent classes are added up one by one. The sum over the others is
-    estimated from as many of them, taken at even steps of their cumulated frequency.
-    """
-    rest = np.cumsum(noise[SUMMED:])
-    if len(rest) <= SUMMED:
-        taken, weights = np.arange(len(noise)), np.zeros(len(noise))
-    else:
-        steps = (np.arange(SUMMED) + 0.5) / SUMMED * rest[-1]
-        taken = np.concatenate([np.arange(SUMMED), SUMMED + np.searchsorted(rest, steps)])
-        weights = np.concatenate([np.zeros(SUMMED), np.log(rest[-1] / SUMMED / noise[taken[SUMMED:]])])
-    scores = vectors.before[contexts] @ vectors.after[taken].T + (vectors.bias[taken] + weights).astype(np.float32)
+def log_sums(vectors: Vectors, contexts: slice) -> np.ndarray:
+    """Log of the sum of all classes' exponential scores after each context."""
+    scores = vectors.before[contexts] @ vectors.after.T
     top = scores.max(axis=1, keepdims=True)
-    return top[:, 0] + np.log(np.exp(scores - top).sum(axis=1))
+    scores -= top
+    return top[:, 0] + np.log(np.exp(scores, out=scores).sum(axis=1, dtype=np.float64))
 
 
-def train_vectors(docs: DataFrame, vocabulary: pa.Array, noise: np.ndarray, tokens: int) -> tuple[Vectors, np.ndarray]:
+def train_vectors(docs: DataFrame, noise: np.ndarray, tokens: int) -> tuple[Vectors, np.ndarray]:
     """Vectors learnt from all word pairs of ``docs``, and the log sums of their scores.
 
     In each round every task goes through the pairs of its texts, starting from the same
-    vectors. What it changed is averaged, by how often its texts have the word.
+    vectors. What it changed is averaged, by how often its texts have the class.
     """
     context, vectors = docs.sparkSession.sparkContext, first_vectors(noise)
     classes, passes = len(noise), -(-LEAST_PAIRS // (ROUNDS * max(1, tokens)))
-    known = context.broadcast((vocabulary, noise))
     # Tasks with few texts would each change little.
     texts = docs.select("text").coalesce(-(-tokens // TASK_TOKENS) or 1)
 
     def learn(shared, turn: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (vocabulary, noise), start = known.value, shared.value
+            start = shared.value
             vectors, squares = Vectors(*map(np.copy, start)), Vectors(*(np.full_like(p, 1e-6) for p in start))
             random, seen = np.random.default_rng([turn, TaskContext.get().partitionId()]), np.zeros(classes, np.int64)
             for batch in slices(batches):
                 codes, starts, distinct = split_words(pc.ascii_lower(text_column(batch)))
-                after, before = _with_ends(_classes(distinct, vocabulary)[codes], starts, 0)
+                after, before = _with_ends(word_classes(distinct)[codes], starts, 0)
                 seen += np.bincount(after, minlength=classes)
                 for _ in range(passes):
                     learn_pairs(vectors, squares, noise, before, after, random)
+            change = np.column_stack([p - q for p, q in zip(vectors, start)])
             for block in range(0, classes, BLOCK):
-                rows = block + np.flatnonzero(seen[block:block + BLOCK])
-                if len(rows):
-                    change = np.column_stack([p[rows] - q[rows] for p, q in zip(vectors, start)]).astype(np.float16)
-                    yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([x.tobytes()], pa.binary()) for x in (
-                        rows, seen[rows], change))], ["block", "rows", "seen", "change"])
+                some = slice(block, block + BLOCK)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([x.tobytes()], pa.binary()) for x in (
+                    seen[some], change[some]))], ["block", "seen", "change"])
         return run
 
     def combine(parts: pa.Table) -> pa.Table:
-        block, total, weight = parts["block"][0].as_py(), np.zeros((BLOCK, 2 * DIMENSIONS + 1)), np.zeros((BLOCK, 1))
-        for part in parts.select(["rows", "seen", "change"]).to_pylist():
-            rows, seen = (np.frombuffer(part[c], np.int64) for c in ("rows", "seen"))
-            total[rows - block] += seen[:, None] * np.frombuffer(part["change"], np.float16).reshape(len(rows), -1)
-            weight[rows - block] += seen[:, None]
+        block, total, weight = parts["block"][0].as_py(), 0, 0
+        for part in parts.select(["seen", "change"]).to_pylist():
+            seen = np.frombuffer(part["seen"], np.int64)[:, None]
+            total = total + seen * np.frombuffer(part["change"], np.float32).reshape(len(seen), -1)
+            weight = weight + seen
         change = (total / np.maximum(1, weight)).astype(np.float32)
         return pa.table({"block": [block], "change": pa.array([change.tobytes()], pa.binary())})
 
     for turn in range(ROUNDS if tokens else 0):
         shared = context.broadcast(vectors)
-        changes = (texts.mapInArrow(learn(shared, turn), "block long, rows binary, seen binary, change binary")
+        changes = (texts.mapInArrow(learn(shared, turn), "block long, seen binary, change binary")
                    .groupBy("block").applyInArrow(combine, "block long, change binary").toArrow())
         for row in changes.to_pylist():
+            change = np.frombuffer(row["change"], np.float32).reshape(-1, 2 * (DIMENSIONS + 1))
             some = slice(row["block"], row["block"] + BLOCK)
-            change = np.frombuffer(row["change"], np.float32).reshape(BLOCK, -1)[:len(noise[some])]
-            for parameter, part in zip(vectors, (change[:, :DIMENSIONS], change[:, DIMENSIONS:-1], change[:, -1])):
+            for parameter, part in zip(vectors, np.split(change, 2, axis=1)):
                 parameter[some] += part
-        shared.unpersist()
+        shared.destroy()
     shared = context.broadcast(vectors)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.column("id").to_pylist():
-                found = log_sums(shared.value, known.value[1], slice(block, block + BLOCK))
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([found.tolist()])], ["block", "sums"])
+            for first in batch.column("id").to_pylist():
+                found = log_sums(shared.value, slice(first, first + CONTEXTS))
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([found.tolist()])], ["first", "sums"])
 
-    found = docs.sparkSession.range(0, classes, BLOCK).mapInArrow(add_up, "block long, sums array<double>").toArrow()
-    return vectors, np.concatenate([row["sums"] for row in sorted(found.to_pylist(), key=lambda row: row["block"])])
+    found = docs.sparkSession.range(0, classes, CONTEXTS).mapInArrow(add_up, "first long, sums array<double>").toArrow()
+    shared.destroy()
+    return vectors, np.concatenate([row["sums"] for row in sorted(found.to_pylist(), key=lambda row: row["first"])])
 
 
 def pair_scores(vectors: Vectors, log_sum: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -196,19 +203,10 @@ def pair_scores(vectors: Vectors, log_sum: np.ndarray, before: np.ndarray, after
     out = np.empty(len(before))
     for start in range(0, len(out), STEP):  # the vectors of all pairs at once would be large
         b, a = before[start:start + STEP], after[start:start + STEP]
-        out[start:start + STEP] = np.einsum("pd,pd->p", vectors.before[b], vectors.after[a]) + vectors.bias[a] - log_sum[b]
+        out[start:start + STEP] = np.einsum("pd,pd->p", vectors.before[b], vectors.after[a]) - log_sum[b]
     return out
 
 
-class Totals(NamedTuple):
-    """Tokens and distinct tokens of the training texts, and those outside the neural vocabulary."""
-
-    tokens: int
-    distinct: int
-    rare_tokens: int
-    rare_distinct: int
-
-
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     """Score every text by models of the texts for which ``learns`` holds.
 
@@ -221,49 +219,44 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     """
     training = docs.where(learns).select("text")
     counts = cut_lineage(word_counts(training))
-    # Every worker knows the neural vocabulary, and FREQUENT words at least; none is longer than LONGEST.
     short = counts.where((F.length("word") <= LONGEST) & (F.col("word") != END))
-    size = short.where(F.col("count") >= LEAST_COUNT).count()
-    frequent = short.orderBy(F.desc("count"), "word").limit(max(size, FREQUENT)).toArrow().combine_chunks()
+    frequent = short.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow().combine_chunks()
     words, known = (frequent.column(c).combine_chunks() if len(frequent) else pa.array([], t)
                     for c, t in (("word", pa.string()), ("count", pa.int64())))
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    vocabulary = pa.concat_arrays([pa.array([END]), words.cast(pa.string()).slice(0, size)])
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    in_vocabulary = ends + (pc.sum(known.slice(0, size)).as_py() or 0)
-    totals = Totals(total.tokens, total.distinct, total.tokens - in_vocabulary,
-                    max(0, total.distinct - len(vocabulary)))
-    occurrences = np.concatenate([[ends], known.slice(0, size).to_numpy(zero_copy_only=False), [totals.rare_tokens]]) + SMOOTHING
-    vectors, log_sum = train_vectors(training, vocabulary, occurrences / occurrences.sum(), totals.tokens)
-    shared = docs.sparkSession.sparkContext.broadcast((words, known, vocabulary, vectors, log_sum, ends))
+    dealt = counts.groupBy(class_column(F.col("word")).alias("class")).agg(
+        F.sum("count").alias("tokens"), F.count("*").alias("distinct")).toArrow()
+    places, tokens, distinct = (dealt.column(c).to_numpy() for c in ("class", "tokens", "distinct"))
+    total_tokens, total_distinct = int(tokens.sum()), int(distinct.sum())
+    # Every class also holds the words that no training text has, as one.
+    mass = np.full(CLASSES, SMOOTHING)
+    mass[places] += tokens + SMOOTHING * distinct
+    vectors, log_sum = train_vectors(training, mass / mass.sum(), total_tokens)
+    shared = docs.sparkSession.sparkContext.broadcast((words, known, vectors, log_sum, np.log10(mass), ends))
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums for every text, and one for each of its words that is not frequent."""
-        words, known, vocabulary, vectors, log_sum, ends = shared.value
+        words, known, vectors, log_sum, log_mass, ends = shared.value
         first = TaskContext.get().partitionId() << 33
         smoothed_end = np.log10(ends + SMOOTHING)
         logs = np.append(np.log10(known.to_numpy(zero_copy_only=False) + SMOOTHING), 0.0)
         for batch in slices(batches):
             codes, starts, distinct = split_words(pc.ascii_lower(text_column(batch)))
-            places = _classes(distinct, words)
-            classes = np.where(places < len(vocabulary) - 1, places + 1, len(vocabulary))
-            tokens, before = _with_ends(classes[codes], starts, 0)
+            places = pc.fill_null(pc.index_in(distinct, value_set=words), len(words)).to_numpy(zero_copy_only=False)
+            tokens, before = _with_ends(word_classes(distinct)[codes], starts, 0)
             sizes = np.diff(starts) + 1
             texts = first + np.arange(len(batch))
-            per_word, rare = logs[places], classes == len(vocabulary)
             is_frequent = places < len(words)
-            token_starts = starts + np.arange(len(starts))
             yield pa.RecordBatch.from_arrays([
                 # No word holds a space, so these rows join no count and spread evenly.
                 pa.array(texts), pa.array([f" {text}" for text in texts.tolist()]), pa.array(np.zeros(len(batch), np.int64)),
                 batch.column("doc_id"), pa.array(sizes),
                 pa.array(1 * (ends > 0) + sums(is_frequent[codes].astype(np.int64), starts)),
-                pa.array(sums(per_word[codes], starts) + smoothed_end),
-                pa.array(sums((per_word * rare)[codes], starts)),
-                pa.array(sums(rare[codes].astype(np.int64), starts)),
-                pa.array(sums(pair_scores(vectors, log_sum, before, tokens) / np.log(10), token_starts))], names)
+                pa.array(sums(logs[places][codes], starts) + smoothed_end),
+                pa.array(sums(pair_scores(vectors, log_sum, before, tokens) / np.log(10) - log_mass[tokens],
+                              starts + np.arange(len(starts))))], names)
             text_of = np.repeat(np.arange(len(batch)), np.diff(starts))
             unknown = ~is_frequent[codes]
             pairs, repeats = np.unique(text_of[unknown] * len(distinct) + codes[unknown], return_counts=True)
@@ -273,21 +266,19 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                 + [pa.nulls(len(pairs), t) for t in (batch.schema.field("doc_id").type, *sum_types)], names)
             first += len(batch)
 
-    names = ["row", "word", "repeats", "doc_id", "n_tokens", "n_known", "logs", "rare_logs", "n_rare", "neural"]
-    sum_types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.float64()]
+    names = ["row", "word", "repeats", "doc_id", "n_tokens", "n_known", "logs", "neural"]
+    sum_types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     parts = rows.mapInArrow(score, f"row long, word string, repeats long, doc_id {kind}, n_tokens long, n_known long, "
-                                   "logs double, rare_logs double, n_rare long, neural double")
+                                   "logs double, neural double")
     joined = parts.join(counts, "word", "left")
     count = F.coalesce("count", F.lit(0))
-    log = F.col("repeats") * F.log10(count + SMOOTHING)
     summed = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + F.sum(F.when(count > 0, F.col("repeats")).otherwise(0))).alias("n_known"),
-        F.sum("n_rare").alias("n_rare"), F.sum("neural").alias("neural"),
-        (F.sum("logs") + F.sum(log)).alias("logs"), (F.sum("rare_logs") + F.sum(log)).alias("rare_logs"))
-    whole = float(np.log10(totals.tokens + SMOOTHING * (totals.distinct + 1)))
-    rare = float(np.log10(totals.rare_tokens + SMOOTHING * (totals.rare_distinct + 1)))
+        F.sum("neural").alias("neural"),
+        (F.sum("logs") + F.sum(F.col("repeats") * F.log10(count + SMOOTHING))).alias("logs"))
+    whole = float(np.log10(total_tokens + SMOOTHING * (total_distinct + 1)))
     return summed.select(
-        "doc_id", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"),
+        "doc_id", "n_tokens", "n_known", F.lit(total_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("neural") + F.col("rare_logs") - F.col("n_rare") * rare).alias("score"))
+        (F.col("logs") + F.col("neural")).alias("score"))
