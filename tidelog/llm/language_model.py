@@ -34,7 +34,7 @@ CLASSES = 32_768
 #: Frequent words whose counts every worker knows; their longest length.
 FREQUENT, LONGEST = 200_000, 100
 #: Of the neural model: vector length, pairs in a step, noise words for them, step size.
-DIMENSIONS, PAIRS, NOISE, RATE = 24, 4_096, 128, 0.05
+DIMENSIONS, PAIRS, NOISE, RATE = 24, 4_096, 128, 0.08
 #: Times that tasks learn and are combined; tokens for a task; pairs that are learnt at least, by
 #: repetition if the corpus has fewer.
 ROUNDS, TASK_TOKENS, LEAST_PAIRS = 2, 4_000_000, 1_600_000
