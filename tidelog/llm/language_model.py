@@ -103,6 +103,15 @@ def _step(parameter: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient
     parameter[used] -= RATE * total / np.sqrt(squared)
 
 
+def _likelihood(scores: np.ndarray) -> np.ndarray:
+    """Logistic function of the scores, over the pairs of a step, in place."""
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores += 1
+    scores *= 0.5 / PAIRS
+    return scores
+
+
 def learn_pairs(vectors: Vectors, squares: Vectors, noise: np.ndarray, before: np.ndarray, after: np.ndarray,
                 random: np.random.Generator) -> None:
     """Noise-contrastive estimation over all pairs (``before``, ``after``) once, in random order.
@@ -119,9 +128,9 @@ def learn_pairs(vectors: Vectors, squares: Vectors, noise: np.ndarray, before: n
         drawn = np.minimum(drawn, len(noise) - 1).astype(after.dtype)
         contexts, words, others = vectors.before[context], vectors.after[word], vectors.after[drawn]
         right = np.einsum("pd,pd->p", contexts, words) - log_noise[word]
-        wrong = contexts @ others.T - log_noise[drawn]
-        right = -1 / (1 + np.exp(np.clip(right, -60, 60))) / PAIRS
-        wrong = 1 / (1 + np.exp(-np.clip(wrong, -60, 60))) / PAIRS
+        wrong = contexts @ others.T
+        wrong -= log_noise[drawn]
+        right, wrong = _likelihood(right) - 1 / PAIRS, _likelihood(wrong)
         pull = right[:, None] * words + wrong @ others
         pull[:, -1] = 0
         _step(vectors.before, squares.before, context, pull)
