@@ -5,14 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
+import re
+from collections import Counter
 
 from log_records import records
 
-from tidelog.plans.account_reports import account_statements, resent_transactions
+from tidelog.plans.account_reports import (account_statements, overdrafts, resent_transactions,
+                                           unusual_transactions)
 from tidelog.plans.bank_balance import decode_transactions
 from tidelog.plans.change_reports import change_field_types, changes_per_hour, index_audit
+from tidelog.plans.favourite_color import color_switches, favourite_color
 from tidelog.plans.search import search_documents
-from tidelog.plans.word_count import tokenize, trending_words
+from tidelog.plans.word_count import tokenize, trending_words, word_phrases
 
 
 def rows(df):
@@ -38,6 +43,63 @@ def test_resent_transactions_count_once_and_copies_of_a_record_are_not_resent(sp
     assert rows(resent_transactions(log.union(log), "quarantine")) == [("a", 2, 10, 7)]
 
 
+def test_overdrafts_equal_a_walk_through_every_account(spark):
+    source, start = random.Random(5), dt.datetime(2026, 3, 2)
+    sent = [(source.choice("aaaaaabcdefghijk"), source.randrange(-9, 10), start + dt.timedelta(hours=source.randrange(150)))
+            for _ in range(400)] + [("late", -4, start), ("late", 4, start), ("never", 3, start), ("open", -3, start)]
+    expected = []
+    for key in {key for key, _, _ in sent}:
+        balance, period = 0, None
+        for moment in sorted({time for k, _, time in sent if k == key}):
+            balance += sum(amount for k, amount, time in sent if (k, time) == (key, moment))
+            if balance < 0:
+                period = period or [key, moment, None, 0]
+                period[3] = min(period[3], balance)
+            elif period:
+                expected.append((*period[:2], moment, period[3]))
+                period = None
+        if period:
+            expected.append(tuple(period))
+    tx = spark.createDataFrame([*sent, (None, -5, start)], "key string, amount int, time timestamp")
+    assert len(expected) > 10
+    assert rows(overdrafts(tx, chunk_rows=20)) == sorted(expected, key=repr)
+    assert overdrafts(tx.limit(0)).count() == 0
+
+
+def test_unusual_amounts_lie_outside_exact_quartiles(spark):
+    source, extremes = random.Random(6), [-2 ** 31, 2 ** 31 - 1, 500, -500]
+    sent = [(key, amount) for key in "abc" for amount in [source.randrange(-20, 21) for _ in range(90)] + extremes]
+    sent += [("same", 7)] * 5 + [("same", 8), ("one", 1), ("two", 1), ("two", 900)]
+    tx = [(key, 0, i, amount) for i, (key, amount) in enumerate(sent)]
+    expected = []
+    for key, partition, offset, amount in tx:
+        ordered = sorted(a for k, a in sent if k == key)
+        q1, q3 = (ordered[math.ceil(part * len(ordered) / 4) - 1] for part in (1, 3))
+        lower, upper = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+        if not lower <= amount <= upper:
+            expected.append((partition, offset, key, amount, lower, upper))
+    log = spark.createDataFrame([*tx, (None, 0, 9999, 5)], "key string, partition int, offset long, amount int")
+    assert len(expected) == 13
+    assert rows(unusual_transactions(log, chunk_amounts=8)) == sorted(expected, key=repr)
+
+
+def test_color_switches_compare_the_ends_of_days(spark):
+    votes = [("u,red", 1), ("u,blue", 1), ("v,red", 1), ("u,red", 2), ("u,blue", 2), ("v,green", 4), (",red", 4),
+             ("v,pink", 5), ("u,red", 6), ("broken", 6), (None, 6)]
+    log = spark.createDataFrame([(None, vote, "t", 0, i, dt.datetime(2026, 3, day, 12, 0, i)) for i, (vote, day) in enumerate(votes)],
+                                records(spark, [("a", "b")]).schema)
+    found = color_switches(log.union(log), "quarantine").collect()
+    day = lambda number: dt.date(2026, 3, number)
+    assert {tuple(row) for row in found} == {
+        (day(1), None, "blue", 1), (day(1), None, "red", 1), (day(4), "red", "green", 1), (day(4), None, "red", 1),
+        (day(6), "blue", "red", 1)}
+    balance = Counter()
+    for row in found:
+        balance[row.to_color] += row.users
+        balance[row.from_color] -= row.users
+    assert all(balance[row.color] == row["count"] for row in favourite_color(log, "quarantine").collect())
+
+
 def event(key, **fields):
     return json.dumps({"meta": {"id": key}, **fields})
 
@@ -90,3 +152,31 @@ def test_search_ranks_by_relevance_and_skips_documents_without_a_term(spark):
         ("harbor copper", 1, "2", round(score(2, 1, 3) + score(1, 1, 3), 6)),
         ("harbor copper", 2, "1", round(score(2, 2, 2), 6)), ("überblick", 1, "4", round(score(1, 1, 1), 6))]
     assert search_documents(store.limit(0), ["copper"]).count() == 0
+
+
+def test_phrases_equal_a_count_of_all_pairs(spark):
+    source = random.Random(7)
+    lines = [" ".join(source.choice(["New york", "a", "b", "c,", "York", "new\t", "é", "x_1\n"]) for _ in range(12)) for _ in range(60)]
+    pairs = Counter()
+    for line in lines:
+        low = line.lower()
+        found = list(re.finditer("[a-z0-9_]+", low))
+        pairs.update((a[0], b[0]) for a, b in zip(found, found[1:]) if not low[a.end():b.start()].strip(" \t\n\r"))
+    n, starts, ends = sum(pairs.values()), Counter(), Counter()
+    for (first, second), count in pairs.items():
+        starts[first] += count
+        ends[second] += count
+    h = lambda x: x * math.log(x) if x else 0
+    expected = []
+    for (first, second), c in pairs.items():
+        r, s = starts[first], ends[second]
+        if c >= 5 and c * n > r * s:
+            expected.append((first, second, c, 2 * (h(c) + h(r - c) + h(s - c) + h(n - r - s + c) + h(n)
+                                                    - h(r) - h(n - r) - h(s) - h(n - s))))
+    expected.sort(key=lambda row: (-round(row[3], 6), row[:2]))
+    log = records(spark, [(None, line) for line in [*lines, None, "", "alone"]])
+    got = word_phrases(log, k=6, on_error="quarantine").collect()
+    assert len(expected) > 6
+    assert [row[:3] for row in got] == [row[:3] for row in expected[:6]]
+    assert all(math.isclose(row.score, other[3], abs_tol=2e-6) for row, other in zip(got, expected))
+    assert word_phrases(log.limit(0)).count() == 0

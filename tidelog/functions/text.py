@@ -23,3 +23,10 @@ def word_tokens(text: Column) -> Column:
     keep_leading = (low == F.lit("")) | low.rlike(WORD_CHAR)
     return F.filter(F.split(low, SEPARATOR_RUN, -1),
                     lambda word, i: (word != F.lit("")) | ((i == 0) & keep_leading))
+
+
+def word_runs(text: Column) -> Column:
+    """The lower-case words of a line as ``array<array<string>>``: words of one inner array have nothing
+    but spaces, tabs and line breaks between them."""
+    stretches = F.split(F.lower(text), r"[^a-z0-9_ \t\n\r]+", -1)
+    return F.transform(stretches, lambda part: F.filter(F.split(part, r"[ \t\n\r]+", -1), lambda word: word != ""))

@@ -15,10 +15,11 @@ harmless to both aggregates, so no de-duplication shuffle is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.payloads import vote_columns
+from tidelog.functions.times import utc_day
 from tidelog.functions.wire import long_to_bytes
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.estimates import distinct_estimate
@@ -75,6 +76,20 @@ def favourite_color(records: DataFrame, on_error: str = "fail",
     return per_color.groupBy("color").agg(F.sum("is_current").cast("bigint").alias("count"))
 
 
+def color_switches(records: DataFrame, on_error: str = "fail", allowed: list[str] | None = None) -> DataFrame:
+    """``(day, from_color, to_color, users)``: how many users ended a UTC day with another colour than
+    the day before; ``from_color`` is null for users who had none.
+
+    Votes are reduced to one per user and day first, map-side, so that only days are put in order.
+    """
+    kept = kept_votes(records, on_error, allowed)
+    days = kept.groupBy("user", utc_day(F.col("timestamp")).alias("day")).agg(
+        F.max_by(F.col("color"), F.struct(*TIME_ORDER)).alias("to_color"))
+    before = F.lag("to_color").over(Window.partitionBy("user").orderBy("day"))
+    moves = days.withColumn("from_color", before).where(~F.col("from_color").eqNullSafe(F.col("to_color")))
+    return moves.groupBy("day", "from_color", "to_color").agg(F.count("*").alias("users"))
+
+
 def color_count_records(counts: DataFrame) -> DataFrame:
     """Output log records: key the colour, value its count as an 8-byte big-endian long."""
     return counts.select(F.col("color").alias("key"), long_to_bytes(F.col("count")).alias("value"))
@@ -215,3 +230,7 @@ SELECT "partition", "offset", value,
             ELSE 'nothing after the commas' END AS reason
 FROM recs WHERE value IS NULL OR NOT regexp_matches(value, '^[^,]*,+[^,]')
 """
+
+
+def color_switches_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
+    return color_switches(vote_log(spark, data_dir), on_error)

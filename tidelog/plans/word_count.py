@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.text import word_tokens
+from tidelog.functions.text import word_runs, word_tokens
 from tidelog.functions.times import utc_day
 from tidelog.functions.wire import long_to_bytes
 from tidelog.operators.aggregates import count_by_key
@@ -117,6 +117,31 @@ def trending_words(tokens: DataFrame, k: int = 10) -> DataFrame:
     return risen.withColumn("rank", rank).where(F.col("rank") <= k).select("day", "rank", "word", "count", "rise")
 
 
+def word_phrases(records: DataFrame, k: int = 100, least: int = 5, on_error: str = "fail") -> DataFrame:
+    """The ``k`` strongest phrases ``(first, second, count, score)``: pairs of words that stand side by side
+    at least ``least`` times, and more often than chance would have it.
+
+    ``score`` is the log-likelihood ratio of the two words being independent. Pairs are counted once,
+    map-side first; how often a word starts or ends a pair is summed from these counts.
+    """
+    runs = good_records(checked_lines(records), on_error).select(F.explode(word_runs(F.col("value"))).alias("run"))
+    runs = runs.where(F.size("run") > 1)
+    pair = F.explode(F.arrays_zip(F.expr("slice(run, 1, size(run) - 1)").alias("first"),
+                                  F.expr("slice(run, 2, size(run) - 1)").alias("second")))
+    counts = cut_lineage(runs.select(pair.alias("pair")).groupBy(
+        F.col("pair")["first"].alias("first"), F.col("pair")["second"].alias("second")).agg(F.count("*").alias("count")))
+    total = F.lit(counts.agg(F.sum("count")).first()[0] or 0)
+    starts, ends = (counts.groupBy(side).agg(F.sum("count").alias(name)) for side, name in (("first", "r"), ("second", "s")))
+    c, r, s = F.col("count"), F.col("r"), F.col("s")
+    wide = lambda count: count.cast("decimal(19,0)")
+    h = lambda x: F.when(x > 0, x * F.ln(x)).otherwise(0.0)
+    ratio = 2 * (h(c) + h(r - c) + h(s - c) + h(total - r - s + c) + h(total) - h(r) - h(total - r) - h(s) - h(total - s))
+    frequent = counts.where(c >= least).join(starts, "first").join(ends, "second")
+    return (frequent.where(wide(c) * wide(total) > wide(r) * wide(s))
+            .select("first", "second", "count", F.round(ratio, 6).alias("score"))
+            .orderBy(F.desc("score"), "first", "second").limit(k))
+
+
 def distinct_words_estimate(tokens: DataFrame) -> DataFrame:
     """One row: the estimated number of distinct words (HyperLogLog++, 1% rsd)."""
     return distinct_estimate(tokens, F.col("word"), "distinct_words")
@@ -178,6 +203,10 @@ def trending_words_job(spark: SparkSession, data_dir: str, k: int = 10, on_error
     return trending_words(tokenize(lines, on_error), k)
 
 
+def word_phrases_job(spark: SparkSession, data_dir: str, k: int = 100, on_error: str = QUARANTINE) -> DataFrame:
+    return word_phrases(word_log(spark, data_dir), k, on_error=on_error)
+
+
 def distinct_words_estimate_job(spark: SparkSession, data_dir: str,
                                 on_error: str = QUARANTINE) -> DataFrame:
     # Copies cannot change a distinct count, so they need no shuffle here.
