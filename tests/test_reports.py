@@ -16,6 +16,7 @@ from tidelog.plans.account_reports import (account_statements, overdrafts, resen
 from tidelog.plans.bank_balance import decode_transactions
 from tidelog.plans.change_reports import change_field_types, changes_per_hour, index_audit
 from tidelog.plans.favourite_color import color_switches, favourite_color
+from tidelog.plans.indexing import document_history
 from tidelog.plans.search import search_documents
 from tidelog.plans.word_count import tokenize, trending_words, word_phrases
 
@@ -115,6 +116,20 @@ def test_changes_per_hour_takes_the_last_version_of_an_event(spark):
     assert rows(changes_per_hour(log, "quarantine")) == [("w", first, 2, 1, 1, 14), (None, None, 1, 0, 0, 0)]
 
 
+def test_document_history_equals_a_walk_through_the_log(spark):
+    source = random.Random(8)
+    sent = [(None, event(source.choice("aaab"), v=source.randrange(3))) for _ in range(80)] + [(None, "{"), (None, None)]
+    log = records(spark, sent)
+    versions = {}
+    for row in log.orderBy("offset").collect()[:80]:
+        known = versions.setdefault(json.loads(row.value)["meta"]["id"], [])
+        if not known or known[-1][1] != row.value:
+            known.append((row.timestamp, row.value))
+    expected = [(key, i + 1, start, known[i + 1][0] if i + 1 < len(known) else None, value)
+                for key, known in versions.items() for i, (start, value) in enumerate(known)]
+    assert rows(document_history(log, "quarantine", chunk_seconds=7)) == sorted(expected, key=repr)
+
+
 def test_index_audit_names_every_difference(spark):
     same, old, new, lost = event("same"), event("old", v=1), event("old", v=2), event("lost")
     log = records(spark, [(None, same), (None, old), (None, new), (None, lost), (None, "{")])

@@ -20,9 +20,10 @@ from tidelog.functions.payloads import change_event_id_columns, json_object_reas
 from tidelog.operators.bad_records import QUARANTINE, bad_records, good_records
 from tidelog.operators.documents import (DOC_SCHEMA, bulk_index_lines, delete_documents, get_documents,
                                          latest_documents, requests_by_method, upsert_documents)
+from tidelog.operators.running import previous_value, running_totals, time_bucket
 from tidelog.plans import table_path
 from tidelog.sources.feed import capture_frames
-from tidelog.session import read_if_present
+from tidelog.session import cut_lineage, read_if_present
 from tidelog.sources.records import TIME_ORDER, distinct_records, read_records, record_id
 from tidelog.sources.sinks import published
 
@@ -63,6 +64,26 @@ def index_change_records(records: DataFrame, store: DataFrame | None,
     return upsert_documents(store, event_documents(records, on_error))
 
 
+def document_history(records: DataFrame, on_error: str = "fail", chunk_seconds: int = 600) -> DataFrame:
+    """Every version of every document: ``(id, version, valid_from, valid_to, doc)``; ``valid_to`` is null
+    for the present one.
+
+    A record starts a version unless its value equals that of its id's record before it. Values are
+    compared by their SHA-256, over chunks of ``chunk_seconds``, so that an id with very many records
+    is spread over many tasks. Each record should occur once.
+    """
+    good = good_records(checked_events(records), on_error).select(
+        "id", "value", *TIME_ORDER, F.unhex(F.sha2("value", 256)).alias("digest"))
+    chunk = time_bucket(chunk_seconds)
+    compared = previous_value(good, ["id"], TIME_ORDER, chunk, "digest", "before")
+    started = compared.where(~F.col("digest").eqNullSafe(F.col("before"))).drop("digest", "before")
+    versions = cut_lineage(running_totals(started, ["id"], TIME_ORDER, chunk, sums={"version": F.lit(1)}))
+    following = versions.select("id", (F.col("version") - 1).alias("version"), F.col("timestamp").alias("valid_to"))
+    return versions.join(following, ["id", "version"], "left").select(
+        "id", F.col("version").cast("int").alias("version"), F.col("timestamp").alias("valid_from"), "valid_to",
+        F.col("value").alias("doc"))
+
+
 def coordinate_documents(records: DataFrame, on_error: str = "fail") -> DataFrame:
     """Documents identified by record position (``topic_partition_offset``): every
     delivered record is its own document. Bad: null, invalid JSON, not an object."""
@@ -125,6 +146,10 @@ def index_change_records_job(spark: SparkSession, data_dir: str, on_error: str =
                                 document_store(spark, data_dir), on_error)
 
 
+def document_history_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
+    return document_history(change_log(spark, data_dir), on_error)
+
+
 def index_by_coordinates_job(spark: SparkSession, data_dir: str, on_error: str = QUARANTINE) -> DataFrame:
     return coordinate_documents(change_log(spark, data_dir), on_error)
 
