@@ -10,7 +10,7 @@ from log_records import records
 from tidelog.plans import favourite_color as fc
 from tidelog.plans import word_count as wc
 from tidelog.session import new_run_dir
-from tidelog.streaming import jobs
+from tidelog.streaming import jobs, state
 from tidelog.streaming.sinks import run_until_caught_up
 
 
@@ -63,6 +63,26 @@ def test_favourite_color_stream_keeps_retractions(spark):
     assert streamed == {"blue": 0, "green": 2, "red": 3}
 
 
+def _regroup_entries(query):
+    """The most entries that the regrouping state of a stream has held."""
+    return max(op["numRowsTotal"] for progress in query.recentProgress for op in progress["stateOperators"]
+               if op["operatorName"] == "applyInPandasWithState")
+
+
+def test_regrouping_state_has_no_entry_per_user(spark, monkeypatch):
+    monkeypatch.setattr(state, "BUCKETS", 8)
+    votes = [(None, f"user{i * 7 % 60},{('blue', 'green', 'red')[i * i % 5 % 3]}") for i in range(200)]
+    df = records(spark, votes)
+    root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
+    src, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
+    _stage(df, src, [(0, 200)])
+    query = run_until_caught_up(jobs.start_favourite_color(spark, src, ckpt, out))
+    assert 1 < _regroup_entries(query) <= 8
+    streamed = {r.color: r["count"] for r in jobs.favourite_color_snapshot(spark, out).collect()}
+    assert streamed == {r.color: r["count"] for r in fc.favourite_color(df).collect()}
+    assert sum(streamed.values()) == 60
+
+
 def test_indexer_replay_after_crash(spark):
     df = records(spark, [(None, '{"meta":{"id":"%s"},"v":%d}' % ("ab"[i % 2], i)) for i in range(6)])
     root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
