@@ -83,6 +83,20 @@ def test_regrouping_state_has_no_entry_per_user(spark, monkeypatch):
     assert sum(streamed.values()) == 60
 
 
+def test_restart_finds_users_in_shared_state_entries(spark, monkeypatch):
+    monkeypatch.setattr(state, "BUCKETS", 8)
+    votes = [(None, f"user{i * 7 % 60},{('blue', 'green', 'red')[i * i % 5 % 3]}") for i in range(200)]
+    df = records(spark, votes)
+    root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
+    src, ckpt, out = f"{root}/src", f"{root}/ckpt", f"{root}/out"
+    for part in ((0, 90), (60, 200)):  # the second run gets 30 votes again
+        _stage(df, src, [part])
+        query = run_until_caught_up(jobs.start_favourite_color(spark, src, ckpt, out))
+        assert 1 < _regroup_entries(query) <= 8
+        streamed = {r.color: r["count"] for r in jobs.favourite_color_snapshot(spark, out).collect()}
+        assert streamed == {r.color: r["count"] for r in fc.favourite_color(df.where(F.col("offset") < part[1])).collect()}
+
+
 def test_indexer_replay_after_crash(spark):
     df = records(spark, [(None, '{"meta":{"id":"%s"},"v":%d}' % ("ab"[i % 2], i)) for i in range(6)])
     root = new_run_dir(spark, f"test-{uuid.uuid4().hex[:6]}")
